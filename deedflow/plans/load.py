@@ -72,7 +72,7 @@ def load_raw_files(spark: SparkSession, raw_text: DataFrame, listing: DataFrame,
         rows_of = {r["file_name"]: r["rows"] for r in loaded}
         store.commit(
             [
-                ("raw", table, "table", f"{path}/table_name={table}", version, rows_of[file_name])
+                ("raw", table, "table", f"{path}/table_name={table}", version, rows_of[file_name], file_name)
                 for table, file_name in winners.items()
             ]
         )

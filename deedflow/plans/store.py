@@ -33,6 +33,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -73,10 +74,14 @@ class TableStore:
         writer.parquet(path)
         return path, version, int(observation.get["rows"])
 
-    def commit(self, records: Sequence[tuple[str, str, str, str, str, int]]) -> None:
-        """Append commit records (layer, name, kind, path, version, rows) in one small file."""
+    def commit(self, records: Sequence[tuple], source: str | None = None) -> None:
+        """Append commit records (layer, name, kind, path, version, rows[, source]) in one small file.
+
+        ``source`` (or a seventh field per record) names what the version was
+        built from, e.g. the delivered file of a raw table.
+        """
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
-        rows = [(*r, now) for r in records]
+        rows = [(*r[:6], now, r[6] if len(r) > 6 else source) for r in records]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_path)
 
     def publish(
