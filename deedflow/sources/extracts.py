@@ -28,7 +28,15 @@ AGG_SCHEMA = T.StructType(
     ]
 )
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "dateFormat": "yyyy-MM-dd"}
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def upper_schema(schema: T.StructType) -> T.StructType:
