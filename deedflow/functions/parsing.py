@@ -16,10 +16,10 @@ MISSING_TOKENS: list[str] = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "Non
 
 # A number after the decimal comma became a point: optional minus, digits,
 # optionally a point and more digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Day-first date text: one- or two-digit day and month, four-digit year.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "d/M/yyyy"
 
 
@@ -27,16 +27,58 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _tokens() -> Column:
+    return F.array(*[F.lit(t) for t in MISSING_TOKENS])
+
+
+# SQL text of the same rules.  Wide projections (30 columns) are built from
+# these with one ``selectExpr`` call instead of hundreds of calls into the JVM.
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _tokens_sql() -> str:
+    return "array(" + ", ".join("'" + t + "'" for t in MISSING_TOKENS) + ")"
+
+
+def is_missing_sql(expr: str) -> str:
+    return f"({expr} IS NULL OR array_contains({_tokens_sql()}, {expr}))"
+
+
+def clean_text_sql(expr: str) -> str:
+    # A null field makes the test null, which also yields null.
+    return f"CASE WHEN NOT array_contains({_tokens_sql()}, {expr}) THEN {expr} END"
+
+
+def parse_number_sql(expr: str, decimal_comma: bool = True, scale: int = 0) -> str:
+    text = f"replace({expr}, ',', '.')" if decimal_comma else expr
+    # The whole text or '' (which casts to null): one reference to the field.
+    return f"try_cast(regexp_extract({text}, r'{NUMBER_PATTERN}', 0) AS decimal(38,{scale}))"
+
+
+def parse_date_sql(expr: str) -> str:
+    return f"try_to_date(regexp_extract({expr}, r'{DATE_PATTERN}', 0), '{DATE_FORMAT}')"
+
+
+def normalise_header_name_sql(expr: str) -> str:
+    return f"replace(replace(trim(lower({expr})), ' ', '_'), '/', '')"
+
+
 def is_missing(c: Column | str) -> Column:
     """True when the field is null or one of the missing-value tokens."""
-    c = _col(c)
-    return c.isNull() | c.isin(MISSING_TOKENS)
+    if isinstance(c, str):
+        return F.expr(is_missing_sql(quote(c)))
+    return c.isNull() | F.array_contains(_tokens(), c)
 
 
 def clean_text(c: Column | str) -> Column:
     """The field unchanged, or null when it is missing.  No trimming."""
-    c = _col(c)
-    return F.when(~is_missing(c), c)
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(quote(c)))
+    return F.when(~F.array_contains(_tokens(), c), c)
 
 
 def parse_number(c: Column | str, decimal_comma: bool = True, scale: int = 0) -> Column:
@@ -45,19 +87,21 @@ def parse_number(c: Column | str, decimal_comma: bool = True, scale: int = 0) ->
     With ``decimal_comma`` every ',' first becomes '.', so ``185000,50`` reads
     as 185001.  Anything but an optional minus, digits and one optional
     fraction (spaces, letters, two separators) gives null, as does a value
-    too large for ``decimal(38, scale)``.
+    too large for ``decimal(38, scale)``.  Missing-value tokens never match
+    the number pattern, so they give null too.
     """
-    text = clean_text(c)
-    if decimal_comma:
-        text = F.replace(text, F.lit(","), F.lit("."))
+    if isinstance(c, str):
+        return F.expr(parse_number_sql(quote(c), decimal_comma, scale))
+    text = F.replace(c, F.lit(","), F.lit(".")) if decimal_comma else c
     target = NUMBER_TYPE if scale == 0 else f"decimal(38,{scale})"
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(target))
+    return F.regexp_extract(text, NUMBER_PATTERN, 0).try_cast(target)
 
 
 def parse_date(c: Column | str) -> Column:
     """Date of a day-first ``d/m/yyyy`` text; null for other shapes and impossible dates."""
-    text = clean_text(c)
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
+    if isinstance(c, str):
+        return F.expr(parse_date_sql(quote(c)))
+    return F.try_to_date(F.regexp_extract(c, DATE_PATTERN, 0), DATE_FORMAT)
 
 
 def normalise_header_name(c: Column | str) -> Column:

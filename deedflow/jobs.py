@@ -24,6 +24,7 @@ from deedflow.operators import staging as S
 from deedflow.plans import corrections as C
 from deedflow.plans import load as L
 from deedflow.plans import refresh as RF
+from deedflow.plans.shared import shared_marts
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
 from deedflow.session import warehouse_root
@@ -34,18 +35,21 @@ from deedflow.sources.tables import landing_files, mutation_lines, raw_text
 
 
 # -- shared chain -----------------------------------------------------------
+#
+# Reports, checks and profiles read staging, fact and aggregate built once per
+# input (see ``plans.shared``); the pipeline jobs themselves rebuild them.
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.staged_with_lineage(mutation_lines(spark, tables_dir))
+    return shared_marts(spark, tables_dir).staged
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.build_fact(_staged(spark, tables_dir))
+    return shared_marts(spark, tables_dir).fact
 
 
 def _agg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.commune_year_stats(_fact(spark, tables_dir))
+    return shared_marts(spark, tables_dir).agg
 
 
 def _filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +117,10 @@ def unit_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_transactions_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the residential fact and publish it, partitioned by year; returns the published fact."""
+    """Rebuild the residential fact from the yearly lines and publish it, partitioned by year."""
     store = TableStore(spark)
-    path, _ = store.publish(_fact(spark, tables_dir), "marts", RF.FACT_TABLE, ["annee"])
+    fact = M.build_fact(S.staged_with_lineage(mutation_lines(spark, tables_dir)))
+    path, _ = store.publish(fact.select(*FACT_COLUMNS), "marts", RF.FACT_TABLE, ["annee"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
@@ -129,7 +134,7 @@ def fact_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commune_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality-by-year statistics from the fact, published as the aggregate mart."""
     store = TableStore(spark)
-    path, _ = store.publish(_agg(spark, tables_dir), "marts", RF.AGG_TABLE)
+    path, _ = store.publish(M.commune_year_stats(_fact(spark, tables_dir)), "marts", RF.AGG_TABLE)
     return spark.read.parquet(path)
 
 
@@ -151,7 +156,7 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per period at each stage from raw lines to the fact."""
     lines = mutation_lines(spark, tables_dir)
-    staged = S.staged_with_lineage(lines)
+    staged = _staged(spark, tables_dir)
     sales = M.residential_sales(staged)
     deduplicated = M.dedupe_largest_area(sales)
     fact = M.fact_columns(deduplicated.where(M.in_unit_price_band()))
@@ -204,9 +209,8 @@ def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of the six columns that must be filled."""
-    staged = _staged(spark, tables_dir)
-    fact = M.build_fact(staged)
-    return Q.check_not_null({"staging": staged, "fact": fact, "aggregate": M.commune_year_stats(fact)})
+    marts = shared_marts(spark, tables_dir)
+    return Q.check_not_null({"staging": marts.staged, "fact": marts.fact, "aggregate": marts.agg})
 
 
 def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,9 +230,8 @@ def check_positive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine declared checks, stored with the run time."""
-    staged = _staged(spark, tables_dir)
-    fact = M.build_fact(staged)
-    result = Q.quality_suite(staged, fact, M.commune_year_stats(fact))
+    marts = shared_marts(spark, tables_dir)
+    result = Q.quality_suite(marts.staged, marts.fact, marts.agg)
     store = TableStore(spark)
     path, _ = store.publish(result.withColumn("run_at", F.current_timestamp()), "marts", RF.SUITE_TABLE)
     return spark.read.parquet(path).drop("run_at")
@@ -236,8 +239,8 @@ def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per law of the fact and aggregate."""
-    fact = _fact(spark, tables_dir)
-    return Q.fact_invariants(fact, M.commune_year_stats(fact))
+    marts = shared_marts(spark, tables_dir)
+    return Q.fact_invariants(marts.fact, marts.agg)
 
 
 # -- profiles -----------------------------------------------------------------
@@ -381,9 +384,9 @@ def _extract_paths(spark: SparkSession) -> tuple[str, str]:
 
 def export_report_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write fact and aggregate CSV extracts with upper-case headers; returns the fact extract."""
-    fact = _fact(spark, tables_dir)
+    marts = shared_marts(spark, tables_dir)
     fact_path, agg_path = _extract_paths(spark)
-    return X.export_report_extracts(fact, M.commune_year_stats(fact), fact_path, agg_path)
+    return X.export_report_extracts(marts.fact, marts.agg, fact_path, agg_path)
 
 
 def read_report_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:

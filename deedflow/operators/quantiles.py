@@ -18,6 +18,14 @@ The quantile at ``q`` is the value at 0-based rank ``q * (n - 1)``, linearly
 interpolated between neighbours (for ``q = 0.5``, the mean of the two middle
 values of an even count).  Arithmetic stays in decimals, so the result is
 exact.
+
+When a first, cheap aggregate proves that every group holds at most
+``max_group_values`` distinct values (and the values are small enough to be
+exact as scaled whole numbers), Spark's own exact ``percentile`` with the
+value counts as frequencies does the same job in one aggregation; its buffer
+per group is then bounded by that check.  Medians stay exact on that path
+(the mean of two whole numbers below 2**52 is exact in a double); other
+quantiles carry double rounding far below the seventh decimal.
 """
 
 from __future__ import annotations
@@ -31,6 +39,9 @@ from deedflow.session import materialize
 
 VALUE_TYPE = "decimal(30,7)"  # 23 integer digits and 7 decimals: every price, area and unit price fits
 RESULT_TYPE = "decimal(38,11)"
+SCALE = 10**7  # VALUE_TYPE's unit as a whole number
+MAX_SCALED = 2**52  # whole numbers below this, and their halves, are exact in a double
+MAX_GROUP_VALUES = 200_000  # distinct values one aggregation buffer may hold
 
 
 def quantile_column(measure: str, q: float) -> str:
@@ -44,6 +55,7 @@ def exact_quantiles(
     measures: dict[str, Column],
     probs: list[float],
     partitions: int | None = None,
+    max_group_values: int = MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Exact quantiles of each measure per group of ``keys``.
 
@@ -69,6 +81,9 @@ def exact_quantiles(
     ).where(F.col("__value").isNotNull())
     counted = stacked.groupBy(*group, "__value").agg(F.count(F.lit(1)).alias("__weight"))
 
+    if _groups_are_small(counted, group, max_group_values):
+        return _pivot(_percentile_per_group(counted, group, probs), keys, measures, probs)
+
     order = [F.col(k).asc_nulls_first() for k in group] + [F.col("__value").asc()]
     # Range bounds come from a sample; writing the (narrow) counted values once
     # makes every branch below read the same slices.
@@ -132,6 +147,36 @@ def exact_quantiles(
         "__quantile",
         (F.col("__low") + (F.col("__high") - F.col("__low")) * F.col("__frac")).cast(RESULT_TYPE),
     )
+    return _pivot(per_q, keys, measures, probs)
+
+
+def _groups_are_small(counted: DataFrame, group: list[str], limit: int) -> bool:
+    """True when every group has at most ``limit`` distinct values, all exact as scaled whole numbers."""
+    sizes = counted.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("__distinct"), F.max(F.abs(F.col("__value"))).alias("__largest")
+    )
+    row = sizes.agg(F.max("__distinct").alias("d"), F.max("__largest").alias("v")).first()
+    if row["d"] is None:
+        return True
+    return row["d"] <= limit and float(row["v"]) * SCALE < MAX_SCALED
+
+
+def _percentile_per_group(counted: DataFrame, group: list[str], probs: list[float]) -> DataFrame:
+    """(group, __q, __quantile) rows from one exact percentile aggregation over counted values."""
+    scaled = (F.col("__value") * F.lit(SCALE)).cast("long")
+    found = counted.groupBy(*group).agg(F.percentile(scaled, [float(q) for q in probs], F.col("__weight")).alias("__p"))
+    unit = F.lit(1 / SCALE).cast("decimal(8,7)")
+    return found.select(
+        *group,
+        F.posexplode("__p").alias("__q", "__scaled"),
+    ).select(
+        *group,
+        "__q",
+        (F.col("__scaled").cast("decimal(30,4)") * unit).cast(RESULT_TYPE).alias("__quantile"),
+    )
+
+
+def _pivot(per_q: DataFrame, keys: list[str], measures: dict[str, Column], probs: list[float]) -> DataFrame:
     pivots = [
         F.max(F.when((F.col("__measure") == F.lit(name)) & (F.col("__q") == F.lit(i)), F.col("__quantile"))).alias(
             quantile_column(name, q)

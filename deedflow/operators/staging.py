@@ -17,7 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.parsing import clean_text, is_missing, parse_date, parse_number, period_of_file
+from deedflow.functions.parsing import (
+    clean_text,
+    clean_text_sql,
+    is_missing,
+    parse_date,
+    parse_date_sql,
+    parse_number,
+    parse_number_sql,
+    period_of_file,
+    quote,
+)
 from deedflow.operators.numbering import number_rows
 from deedflow.schemas import COMMA_DECIMAL_COLUMNS, PLAIN_NUMBER_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 
@@ -89,28 +99,21 @@ def type_lines(filled: DataFrame, loaded_at: _dt.datetime | None = None) -> Data
 
     Dates and the five number fields are parsed; other fields become null
     when missing and are otherwise kept exactly.  Adds ``raw_date``, the date
-    text as delivered.
+    text as delivered.  The projection is one SQL select list.
     """
-    numbers = set(COMMA_DECIMAL_COLUMNS) | set(PLAIN_NUMBER_COLUMNS)
-    exprs: list[Column] = [F.col("identifiant_de_document"), parse_date("date_mutation").alias("date_mutation")]
+    exprs = [f"{quote('identifiant_de_document')}", f"{parse_date_sql(quote('date_mutation'))} AS date_mutation"]
     for c in STAGED_COLUMNS:
         if c in {"identifiant_de_document", "date_mutation", "source_file", "loaded_at"}:
             continue
         if c in COMMA_DECIMAL_COLUMNS:
-            exprs.append(parse_number(c, decimal_comma=True).alias(c))
-        elif c in numbers:
-            exprs.append(parse_number(c, decimal_comma=False).alias(c))
+            exprs.append(f"{parse_number_sql(quote(c), True)} AS {quote(c)}")
+        elif c in PLAIN_NUMBER_COLUMNS:
+            exprs.append(f"{parse_number_sql(quote(c), False)} AS {quote(c)}")
         else:
-            exprs.append(clean_text(c).alias(c))
-    exprs += [
-        F.col("source_file"),
-        _loaded_at(loaded_at).alias("loaded_at"),
-        F.col("source_name"),
-        F.col("line_no"),
-        F.col("is_fallback"),
-        F.col("date_mutation").alias("raw_date"),
-    ]
-    return filled.select(*exprs).select(*STAGED_COLUMNS, "source_name", "line_no", "is_fallback", "raw_date")
+            exprs.append(f"{clean_text_sql(quote(c))} AS {quote(c)}")
+    exprs += ["source_file", "source_name", "line_no", "is_fallback", "date_mutation AS raw_date"]
+    typed = filled.selectExpr(*exprs).withColumn("loaded_at", _loaded_at(loaded_at))
+    return typed.select(*STAGED_COLUMNS, "source_name", "line_no", "is_fallback", "raw_date")
 
 
 def stage_lines(lines: DataFrame, loaded_at: _dt.datetime | None = None, partitions: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.functions.parsing import normalise_header_name, table_name_for
+from deedflow.functions.parsing import normalise_header_name, normalise_header_name_sql, table_name_for
 
 
 def loadable_files(listing: DataFrame) -> DataFrame:
@@ -48,7 +48,5 @@ def normalise_headers(listing: DataFrame) -> DataFrame:
 
 def header_columns(listing: DataFrame) -> DataFrame:
     """Per file path: the ordered array of normalised column names."""
-    fields = F.split(F.col("header_text"), r"\|", -1)
-    return listing.select(
-        "path", "file_name", "folder", "modified_at", F.transform(fields, normalise_header_name).alias("header")
-    )
+    names = f"transform(split(header_text, '[|]', -1), h -> {normalise_header_name_sql('h')})"
+    return listing.selectExpr("path", "file_name", "folder", "modified_at", f"{names} AS header")

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ def _expected(values, q):
     return float(values[lo]) + (float(values[hi]) - float(values[lo])) * (pos - lo)
 
 
-def test_quantiles_match_brute_force(spark):
+@pytest.mark.parametrize("max_group_values", [0, 1_000])
+def test_quantiles_match_brute_force(spark, max_group_values):
+    """Both the range-partitioned search (limit 0) and the checked single aggregation."""
     rng = random.Random(7)
     rows = []
     # One hot group holding most rows, small groups, a null key, ties and null values.
@@ -32,7 +35,8 @@ def test_quantiles_match_brute_force(spark):
     rows += [(None, Decimal(5)), (None, Decimal(8)), ("nulls", None)]
     df = spark.createDataFrame(rows, "k string, v decimal(20,6)")
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], {"v": F.col("v")}, probs, partitions=16).collect()}
+    found = exact_quantiles(df, ["k"], {"v": F.col("v")}, probs, partitions=16, max_group_values=max_group_values)
+    got = {r["k"]: r for r in found.collect()}
     groups = {}
     for k, v in rows:
         if v is not None:
@@ -44,10 +48,15 @@ def test_quantiles_match_brute_force(spark):
             assert abs(float(got[k][f"v_p{int(round(q * 100))}"]) - _expected(values, q)) < 1e-5, (k, q)
 
 
-def test_even_median_is_mean_of_middle_values(spark):
-    df = spark.createDataFrame([("a", 2), ("a", 3), ("b", 2), ("b", 3), ("b", 10)], "k string, v int")
-    got = {r["k"]: r["v_p50"] for r in exact_quantiles(df, ["k"], {"v": F.col("v")}, [0.5]).collect()}
-    assert got == {"a": Decimal("2.5"), "b": Decimal("3")}
+@pytest.mark.parametrize("max_group_values", [0, 1_000])
+def test_even_median_is_mean_of_middle_values(spark, max_group_values):
+    df = spark.createDataFrame(
+        [(k, Decimal(v)) for k, v in [("a", "2"), ("a", "3"), ("b", "2"), ("b", "3"), ("b", "10"), ("c", "1000.000001"), ("c", "1000.999999")]],
+        "k string, v decimal(20,6)",
+    )
+    found = exact_quantiles(df, ["k"], {"v": F.col("v")}, [0.5], max_group_values=max_group_values)
+    got = {r["k"]: r["v_p50"] for r in found.collect()}
+    assert got == {"a": Decimal("2.5"), "b": Decimal("3"), "c": Decimal("1000.5")}
 
 
 def test_global_quantile_of_empty_input_is_one_null_row(spark):
