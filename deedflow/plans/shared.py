@@ -5,13 +5,15 @@ aggregate.  Rebuilding the chain for each of them would repeat the global
 numbering, the id ranking and the exact medians every time, so the first job
 that needs them builds and publishes them, and later jobs read the published
 versions.  Each version records a fingerprint of its input (file paths,
-sizes, modification times and the library version); a changed input or a new
-library release builds fresh versions, so nothing stale is ever read.
+sizes, modification times, the library version and a hash of its code); a
+changed input or changed code builds fresh versions, so nothing stale is read.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,23 @@ from deedflow.sources.tables import mutation_lines, table_path
 LAYER = "work"
 
 
+def _code_fingerprint() -> str:
+    """Hash of this package's source and SQL files: a code change invalidates shared marts."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(str(path.relative_to(root)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+# Marts already resolved in this process, by (warehouse root, input fingerprint).
+_RESOLVED: dict[tuple[str, str], "SharedMarts"] = {}
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = ("mutation_lines",)) -> str:
     """One text that changes whenever an input file or the library changes.
 
@@ -38,7 +57,7 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ..
         F.max("modificationTime").alias("latest"),
         F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h"),
     ).first()
-    return f"{__version__}|{tables_dir}|{row['n']}|{row['bytes']}|{row['latest']}|{row['h']}"
+    return f"{__version__}+{CODE_FINGERPRINT}|{tables_dir}|{row['n']}|{row['bytes']}|{row['latest']}|{row['h']}"
 
 
 @dataclass
@@ -65,6 +84,9 @@ def shared_marts(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Staging rows (with lineage), fact and aggregate of ``tables_dir``, built at most once per input."""
     store = TableStore(spark, root)
     fingerprint = input_fingerprint(spark, tables_dir)
+    known = _RESOLVED.get((store.root, fingerprint))
+    if known is not None and known.staged.sparkSession is spark:
+        return known
     staged = _published(store, "staged", fingerprint)
     if staged is None:
         staged = _publish(store, staged_with_lineage(mutation_lines(spark, tables_dir)), "staged", fingerprint)
@@ -74,4 +96,6 @@ def shared_marts(spark: SparkSession, tables_dir: str, root: str | None = None)
     agg = _published(store, "agg", fingerprint)
     if agg is None:
         agg = _publish(store, commune_year_stats(fact), "agg", fingerprint)
-    return SharedMarts(staged=staged, fact=fact.select(*FACT_COLUMNS), agg=agg)
+    marts = SharedMarts(staged=staged, fact=fact.select(*FACT_COLUMNS), agg=agg)
+    _RESOLVED[(store.root, fingerprint)] = marts
+    return marts
