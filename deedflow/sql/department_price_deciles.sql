@@ -1,9 +1,9 @@
 -- Deciles and quartiles of price per m2 per department and year.
 SELECT code_departement, annee, CAST(count(*) AS BIGINT) AS nb_values,
-       quantile_cont(CAST(prix_m2 AS DOUBLE), 0.1) AS p10,
-       quantile_cont(CAST(prix_m2 AS DOUBLE), 0.25) AS p25,
-       quantile_cont(CAST(prix_m2 AS DOUBLE), 0.5) AS p50,
-       quantile_cont(CAST(prix_m2 AS DOUBLE), 0.75) AS p75,
-       quantile_cont(CAST(prix_m2 AS DOUBLE), 0.9) AS p90
+       CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.1) AS DOUBLE) AS p10,
+       CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.25) AS DOUBLE) AS p25,
+       CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.5) AS DOUBLE) AS p50,
+       CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.75) AS DOUBLE) AS p75,
+       CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.9) AS DOUBLE) AS p90
 FROM fact WHERE code_departement IS NOT NULL AND prix_m2 IS NOT NULL
 GROUP BY code_departement, annee

@@ -1,6 +1,6 @@
 -- Departments ranked by median price per m2 within each year.
 , med AS (
-    SELECT annee, code_departement, median(CAST(prix_m2 AS DOUBLE)) AS prix_m2_median,
+    SELECT annee, code_departement, CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.5) AS DOUBLE) AS prix_m2_median,
            CAST(count(*) AS BIGINT) AS nb_transactions
     FROM fact WHERE code_departement IS NOT NULL AND prix_m2 IS NOT NULL
     GROUP BY annee, code_departement

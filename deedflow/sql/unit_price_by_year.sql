@@ -1,2 +1,2 @@
 -- Median price per m2 per year.
-SELECT annee, median(CAST(prix_m2 AS DOUBLE)) AS prix_m2_median FROM filtered GROUP BY annee ORDER BY annee
+SELECT annee, CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.5) AS DOUBLE) AS prix_m2_median FROM filtered GROUP BY annee ORDER BY annee

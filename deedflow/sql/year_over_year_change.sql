@@ -2,7 +2,7 @@
 , cy AS (
     SELECT coalesce(max(annee), 2023) AS current_year FROM fact
 ), med AS (
-    SELECT annee, median(CAST(valeur_fonciere AS DOUBLE)) AS v, median(CAST(prix_m2 AS DOUBLE)) AS m
+    SELECT annee, CAST(quantile_cont(CAST(valeur_fonciere AS DECIMAL(38,10)), 0.5) AS DOUBLE) AS v, CAST(quantile_cont(CAST(prix_m2 AS DECIMAL(38,10)), 0.5) AS DOUBLE) AS m
     FROM filtered GROUP BY annee
 ), wide AS (
     SELECT cy.current_year, c.v AS cv, c.m AS cm, p.v AS pv, p.m AS pm
