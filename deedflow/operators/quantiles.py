@@ -19,13 +19,14 @@ interpolated between neighbours (for ``q = 0.5``, the mean of the two middle
 values of an even count).  Arithmetic stays in decimals, so the result is
 exact.
 
-When a first, cheap aggregate proves that every group holds at most
-``max_group_values`` distinct values (and the values are small enough to be
-exact as scaled whole numbers), Spark's own exact ``percentile`` with the
+For medians, when a first, cheap aggregate proves that every group holds at
+most ``max_group_values`` distinct values (and the values are small enough to
+be exact as scaled whole numbers), Spark's own exact ``percentile`` with the
 value counts as frequencies does the same job in one aggregation; its buffer
-per group is then bounded by that check.  Medians stay exact on that path
-(the mean of two whole numbers below 2**52 is exact in a double); other
-quantiles carry double rounding far below the seventh decimal.
+per group is then bounded by that check.  The median is exact there too (the
+mean of two whole numbers below 2**52 is exact in a double).  Other quantiles
+interpolate with fractions a double cannot hold exactly, so they always take
+the range-partitioned search.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def exact_quantiles(
     ).where(F.col("__value").isNotNull())
     counted = stacked.groupBy(*group, "__value").agg(F.count(F.lit(1)).alias("__weight"))
 
-    if _groups_are_small(counted, group, max_group_values):
+    if list(probs) == [0.5] and _groups_are_small(counted, group, max_group_values):
         return _pivot(_percentile_per_group(counted, group, probs), keys, measures, probs)
 
     order = [F.col(k).asc_nulls_first() for k in group] + [F.col("__value").asc()]

@@ -23,7 +23,7 @@ def _expected(values, q):
 
 @pytest.mark.parametrize("max_group_values", [0, 1_000])
 def test_quantiles_match_brute_force(spark, max_group_values):
-    """Both the range-partitioned search (limit 0) and the checked single aggregation."""
+    """Deciles and quartiles always take the range-partitioned search."""
     rng = random.Random(7)
     rows = []
     # One hot group holding most rows, small groups, a null key, ties and null values.
