@@ -85,3 +85,16 @@ def read_raw_table(spark: SparkSession, table_name: str, root: str | None = None
     """Rows of the latest committed raw table ``table_name``."""
     return TableStore(spark, root).read("raw", table_name)
 
+
+
+def load_landing_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Read a landing folder of delivered text files and load its loadable files.
+
+    Header lines lose a trailing carriage return before their names are read,
+    as data lines do when they are split.
+    """
+    from deedflow.sources.files import read_landing_folder
+
+    lines, listing = read_landing_folder(spark, folder)
+    listing = listing.withColumn("header_text", F.regexp_replace("header_text", "\r$", ""))
+    return load_raw_files(spark, lines, listing, root)

@@ -108,3 +108,30 @@ def test_half_written_version_is_invisible(spark, warehouse):
     # A version written without its commit (a job that died before committing).
     store.write(spark.range(100), "marts", "t")
     assert store.read("marts", "t").count() == 5
+
+
+def test_read_landing_folder_numbers_lines_per_file(spark, tmp_path):
+    # Made-up delivery: a data file with a quoted field and carriage returns, a
+    # note that is not data, and an older file in a subfolder.
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "valeurs-2025.txt").write_text(
+        HEADER + "\r\n" + "1|05/01/2025|100,00|RUE A\r\n" + '2|06/01/2025|5|"RUE | B"\r\n' + "3|07/01/2025|6|RUE C\r\n"
+    )
+    (tmp_path / "notes.csv").write_text("titre,description\nx,y\n")
+    (tmp_path / "archive" / "valeurs-2019.txt").write_text(HEADER + "\n9|01/01/2019|1|X\n")
+    from deedflow.sources.files import read_landing_folder
+
+    lines, listing = read_landing_folder(spark, str(tmp_path))
+    got = {(r["path"], r["line_no"]): r["text"] for r in lines.collect()}
+    assert got[("valeurs-2025.txt", 1)] == HEADER + "\r"
+    assert got[("valeurs-2025.txt", 3)] == '2|06/01/2025|5|"RUE | B"\r'
+    assert got[("archive/valeurs-2019.txt", 2)] == "9|01/01/2019|1|X"
+    assert len(got) == 8
+    files = {r["path"]: r for r in listing.collect()}
+    assert files["archive/valeurs-2019.txt"]["folder"] == "archive"
+    assert files["notes.csv"]["header_text"] == "titre,description"
+    fixed = listing.withColumn("header_text", F.regexp_replace("header_text", "\r$", ""))
+    report = {r["file_name"]: (r["status"], r["rows"]) for r in load_raw_files(spark, lines, fixed, str(tmp_path / "wh")).collect()}
+    assert report == {"valeurs-2025.txt": ("loaded", 3)}
+    parsed = {r["line_no"]: r["voie"] for r in parse_delimited_lines(lines, fixed, ["voie"]).collect()}
+    assert parsed == {2: "RUE A", 3: "RUE | B", 4: "RUE C"}
