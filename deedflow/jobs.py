@@ -132,9 +132,12 @@ def fact_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commune_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Municipality-by-year statistics from the fact, published as the aggregate mart."""
+    """Municipality-by-year statistics from the fact, published as the aggregate mart.
+
+    The statistics come from the marts built once for this input.
+    """
     store = TableStore(spark)
-    path, _ = store.publish(M.commune_year_stats(_fact(spark, tables_dir)), "marts", RF.AGG_TABLE)
+    path, _ = store.publish(_agg(spark, tables_dir), "marts", RF.AGG_TABLE)
     return spark.read.parquet(path)
 
 

@@ -134,11 +134,17 @@ def fact_rejects(
     band: tuple[int, int] = UNIT_PRICE_BAND,
     key: str = "identifiant_de_document",
 ) -> DataFrame:
-    """Every staged row that is not its id's fact row, with the first reason that applies."""
+    """Every staged row that is not its id's fact row, with the first reason that applies.
+
+    The line each id keeps comes from the group-limited top-1 ranking; the
+    other lines of the id are found by joining on the lines' unique key
+    (``source_name``, ``line_no``), so an id with very many lines never has
+    to be sorted in one task.
+    """
     lo, hi = price_bounds
     price = F.col("valeur_fonciere")
     sale = F.coalesce(is_residential_sale(price_bounds), F.lit(False))
-    sales = rank_by_area(staged.where(sale), key)
+    sales = staged.where(sale)
     screened = staged.where(~sale).select(
         "source_file",
         key,
@@ -147,12 +153,25 @@ def fact_rejects(
         .otherwise(F.lit("not_residential"))
         .alias("reason"),
     )
-    ranked = sales.where((F.col("__id_rank") > 1) | ~in_unit_price_band(band)).select(
-        "source_file",
-        key,
-        F.when(F.col("__id_rank") > 1, F.lit("duplicate_id")).otherwise(F.lit("unit_price_band")).alias("reason"),
-    )
-    return screened.unionByName(ranked)
+    lineage = ["source_name", "line_no"]
+    if all(c in sales.columns for c in lineage):
+        kept = dedupe_largest_area(sales, key).select(*lineage, F.lit(True).alias("__kept"), in_unit_price_band(band).alias("__in_band"))
+        ranked = sales.join(kept, lineage, "left").select(
+            "source_file",
+            key,
+            F.when(F.col("__kept").isNull(), F.lit("duplicate_id"))
+            .when(~F.col("__in_band"), F.lit("unit_price_band"))
+            .alias("reason"),
+        )
+    else:
+        ranked = rank_by_area(sales, key).select(
+            "source_file",
+            key,
+            F.when(F.col("__id_rank") > 1, F.lit("duplicate_id"))
+            .when(~in_unit_price_band(band), F.lit("unit_price_band"))
+            .alias("reason"),
+        )
+    return screened.unionByName(ranked.where(F.col("reason").isNotNull()))
 
 
 def location_year_stats(fact: DataFrame, keys: list[str] = COMMUNE_KEYS) -> DataFrame:

@@ -19,6 +19,7 @@ from deedflow.operators.quality import quality_suite
 from deedflow.operators.staging import staged_with_lineage
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
+from deedflow.session import materialize
 from deedflow.sources.landing import route_files_to_tables
 
 STAGING_VIEW = "stg_mutations"
@@ -41,8 +42,13 @@ class Marts:
 
 
 def build_marts(lines: DataFrame, loaded_at: _dt.datetime | None = None) -> Marts:
-    """Compose staging, fact and aggregate over the yearly lines (nothing runs yet)."""
-    staged = staged_with_lineage(lines, loaded_at)
+    """Stage the yearly lines once, then compose fact and aggregate over them.
+
+    The staging rows are written once to the checkpoint folder: the fact, the
+    staging view and the checks all read them, so the numbering join and the
+    typing are not repeated for each.
+    """
+    staged = materialize(staged_with_lineage(lines, loaded_at), "staged")
     fact = build_fact(staged)
     return Marts(staged=staged, fact=fact, agg=commune_year_stats(fact))
 
