@@ -19,14 +19,16 @@ interpolated between neighbours (for ``q = 0.5``, the mean of the two middle
 values of an even count).  Arithmetic stays in decimals, so the result is
 exact.
 
-For medians, when a first, cheap aggregate proves that every group holds at
-most ``max_group_values`` distinct values (and the values are small enough to
-be exact as scaled whole numbers), Spark's own exact ``percentile`` with the
-value counts as frequencies does the same job in one aggregation; its buffer
-per group is then bounded by that check.  The median is exact there too (the
-mean of two whole numbers below 2**52 is exact in a double).  Other quantiles
-interpolate with fractions a double cannot hold exactly, so they always take
-the range-partitioned search.
+When a first, cheap aggregate proves that every group holds at most
+``max_group_values`` distinct values, Spark's own exact ``percentile`` with
+the value counts as frequencies does the same job in one aggregation; its
+buffer per group is then bounded by that check.  Values are scaled to whole
+numbers first.  The interpolated result then has at most as many decimals as
+the probabilities (one for a median), so rounding the double that
+``percentile`` returns to those decimals gives the exact value, provided the
+scaled values are small enough for the double's error to stay below half of
+that last decimal; the check proves that too, and otherwise the
+range-partitioned search runs.
 """
 
 from __future__ import annotations
@@ -82,8 +84,9 @@ def exact_quantiles(
     ).where(F.col("__value").isNotNull())
     counted = stacked.groupBy(*group, "__value").agg(F.count(F.lit(1)).alias("__weight"))
 
-    if list(probs) == [0.5] and _groups_are_small(counted, group, max_group_values):
-        return _pivot(_percentile_per_group(counted, group, probs), keys, measures, probs)
+    decimals = _prob_decimals(probs)
+    if _groups_are_small(counted, group, max_group_values, _largest_exact(decimals, probs)):
+        return _pivot(_percentile_per_group(counted, group, probs, decimals), keys, measures, probs)
 
     order = [F.col(k).asc_nulls_first() for k in group] + [F.col("__value").asc()]
     # Range bounds come from a sample; writing the (narrow) counted values once
@@ -151,29 +154,38 @@ def exact_quantiles(
     return _pivot(per_q, keys, measures, probs)
 
 
-def _groups_are_small(counted: DataFrame, group: list[str], limit: int) -> bool:
-    """True when every group has at most ``limit`` distinct values, all exact as scaled whole numbers."""
+def _prob_decimals(probs: list[float]) -> int:
+    """Decimals of the probabilities (at most four)."""
+    return max(len(f"{q:.4f}".rstrip("0").split(".")[1]) for q in probs)
+
+
+def _largest_exact(decimals: int, probs: list[float]) -> float:
+    """Largest scaled value for which rounding the double result recovers the exact quantile."""
+    if all(q == 0.5 for q in probs):
+        return MAX_SCALED  # the mean of two whole numbers is exact in a double
+    # A double carries 52 bits; keep its error (a few ulps) below half of the last decimal.
+    return MAX_SCALED / (16 * 10**decimals)
+
+
+def _groups_are_small(counted: DataFrame, group: list[str], limit: int, largest: float) -> bool:
+    """True when every group has at most ``limit`` distinct values and all scaled values stay below ``largest``."""
     sizes = counted.groupBy(*group).agg(
         F.count(F.lit(1)).alias("__distinct"), F.max(F.abs(F.col("__value"))).alias("__largest")
     )
     row = sizes.agg(F.max("__distinct").alias("d"), F.max("__largest").alias("v")).first()
     if row["d"] is None:
         return True
-    return row["d"] <= limit and float(row["v"]) * SCALE < MAX_SCALED
+    return row["d"] <= limit and float(row["v"]) * SCALE < largest
 
 
-def _percentile_per_group(counted: DataFrame, group: list[str], probs: list[float]) -> DataFrame:
+def _percentile_per_group(counted: DataFrame, group: list[str], probs: list[float], decimals: int) -> DataFrame:
     """(group, __q, __quantile) rows from one exact percentile aggregation over counted values."""
     scaled = (F.col("__value") * F.lit(SCALE)).cast("long")
     found = counted.groupBy(*group).agg(F.percentile(scaled, [float(q) for q in probs], F.col("__weight")).alias("__p"))
     unit = F.lit(1 / SCALE).cast("decimal(8,7)")
-    return found.select(
-        *group,
-        F.posexplode("__p").alias("__q", "__scaled"),
-    ).select(
-        *group,
-        "__q",
-        (F.col("__scaled").cast("decimal(30,4)") * unit).cast(RESULT_TYPE).alias("__quantile"),
+    exact_scaled = F.round(F.col("__scaled"), decimals).cast(f"decimal(30,{decimals})")
+    return found.select(*group, F.posexplode("__p").alias("__q", "__scaled")).select(
+        *group, "__q", (exact_scaled * unit).cast(RESULT_TYPE).alias("__quantile")
     )
 
 
