@@ -357,6 +357,12 @@ def commune_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.commune_price_change(_agg(spark, tables_dir))
 
 
+def department_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of each department's median price per m²."""
+    stats = M.location_year_stats(_fact(spark, tables_dir), ["code_departement", "annee"])
+    return R.department_price_change(stats)
+
+
 def department_rankings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departments ranked by median price per m² within each year."""
     return R.department_rankings_by_year(_fact(spark, tables_dir))

@@ -278,11 +278,13 @@ def quarterly_price_by_type(fact: DataFrame) -> DataFrame:
     ).orderBy(*keys)
 
 
-def commune_price_change(agg: DataFrame) -> DataFrame:
-    """Change of each municipality's median price per m² against its previous year."""
-    places = ["code_commune", "commune", "code_departement"]
-    cur = agg.select(*places, "annee", "prix_m2_median", "nb_transactions")
-    prev = agg.select(
+def location_price_change(stats: DataFrame, places: list[str]) -> DataFrame:
+    """Change of each place's median price per m² against the same place's previous year.
+
+    ``stats`` holds one row per place and year (null keys match nulls).
+    """
+    cur = stats.select(*places, "annee", "prix_m2_median", "nb_transactions")
+    prev = stats.select(
         *[F.col(c).alias(f"__prev_{c}") for c in places],
         (F.col("annee") + 1).alias("__prev_next_year"),
         F.col("prix_m2_median").alias("previous_median"),
@@ -299,6 +301,16 @@ def commune_price_change(agg: DataFrame) -> DataFrame:
     )
 
 
+def commune_price_change(agg: DataFrame) -> DataFrame:
+    """Change of each municipality's median price per m² against its previous year."""
+    return location_price_change(agg, ["code_commune", "commune", "code_departement"])
+
+
+def department_price_change(department_stats: DataFrame) -> DataFrame:
+    """Change of each department's median price per m² against its previous year."""
+    return location_price_change(department_stats, ["code_departement"])
+
+
 def department_rankings_by_year(fact: DataFrame) -> DataFrame:
     """Departments ranked by median price per m² within each year; ties share a rank."""
     rows = fact.where(F.col("code_departement").isNotNull() & F.col("prix_m2").isNotNull())
