@@ -27,7 +27,6 @@ from deedflow.plans import refresh as RF
 from deedflow.plans.shared import shared_marts
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
-from deedflow.session import warehouse_root
 from deedflow.sources import delimited as D
 from deedflow.sources import extracts as X
 from deedflow.sources import landing as LF
@@ -386,23 +385,16 @@ def approx_distinct_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- extracts, corrections, new periods ----------------------------------------
 
 
-def _extract_paths(spark: SparkSession) -> tuple[str, str]:
-    root = f"{warehouse_root(spark)}/extracts"
-    return f"{root}/fct_transactions", f"{root}/agg_communes"
-
-
 def export_report_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write fact and aggregate CSV extracts with upper-case headers; returns the fact extract."""
     marts = shared_marts(spark, tables_dir)
-    fact_path, agg_path = _extract_paths(spark)
-    return X.export_report_extracts(marts.fact, marts.agg, fact_path, agg_path)
+    return X.export_report_extracts(marts.fact, marts.agg)
 
 
 def read_report_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the extracts, then read the fact extract back with its declared types."""
     export_report_extracts(spark, tables_dir)
-    fact_path, _ = _extract_paths(spark)
-    return X.read_fact_extract(spark, fact_path)
+    return X.read_fact_extract(spark, X.current_extract_path(spark, X.FACT_EXTRACT))
 
 
 def sample_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

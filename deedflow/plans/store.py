@@ -60,18 +60,21 @@ class TableStore:
         name: str,
         partition_by: Sequence[str] = (),
         version: str | None = None,
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
     ) -> tuple[str, str, int]:
-        """Write ``df`` as a new version of ``layer.name``; return (path, version, rows).
+        """Write ``df`` into a new version folder of ``layer.name``; return (path, version, rows).
 
-        The row count is gathered while writing, with no second pass.
+        The folder is new for every call (``version`` names it), so nothing
+        existing is replaced.  The row count is gathered while writing.
         """
         path, version = self.new_version_path(layer, name, version)
         observation = Observation(f"rows_{layer}_{name}_{version}".replace("-", "_"))
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite")
+        writer = observed.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.format(fmt).save(path)
         return path, version, int(observation.get["rows"])
 
     def commit(self, records: Sequence[tuple], source: str | None = None) -> None:
@@ -85,10 +88,17 @@ class TableStore:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_path)
 
     def publish(
-        self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), kind: str = "table"
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: Sequence[str] = (),
+        kind: str = "table",
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
     ) -> tuple[str, int]:
         """Write and commit a new version of ``layer.name``; return (path, rows)."""
-        path, version, rows = self.write(df, layer, name, partition_by)
+        path, version, rows = self.write(df, layer, name, partition_by, fmt=fmt, options=options)
         self.commit([(layer, name, kind, path, version, rows)])
         return path, rows
 

@@ -43,6 +43,10 @@ def upper_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name.upper(), f.dataType, f.nullable) for f in schema.fields])
 
 
+EXTRACTS = "extracts"
+FACT_EXTRACT = "fct_transactions"
+AGG_EXTRACT = "agg_communes"
+
 FACT_EXTRACT_SCHEMA = upper_schema(FACT_SCHEMA)
 AGG_EXTRACT_SCHEMA = upper_schema(AGG_SCHEMA)
 
@@ -52,14 +56,31 @@ def upper_case(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(c.upper()) for c in columns])
 
 
-def export_report_extracts(fact: DataFrame, agg: DataFrame, fact_path: str, agg_path: str) -> DataFrame:
-    """Write both extracts as CSV folders (replacing earlier ones); return the fact extract."""
+def export_report_extracts(fact: DataFrame, agg: DataFrame, root: str | None = None) -> DataFrame:
+    """Write both extracts as new CSV versions under ``extracts``; return the fact extract.
+
+    Each export is a new version that replaces the previous one as current;
+    earlier files are left in place, not deleted.
+    """
+    from deedflow.plans.store import TableStore
+
+    store = TableStore(fact.sparkSession, root)
     fact_extract = upper_case(fact, FACT_COLUMNS)
-    fact_extract.write.mode("overwrite").options(**CSV_OPTIONS).csv(fact_path)
-    upper_case(agg, AGG_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(agg_path)
+    store.publish(fact_extract, EXTRACTS, FACT_EXTRACT, fmt="csv", options=CSV_OPTIONS)
+    store.publish(upper_case(agg, AGG_COLUMNS), EXTRACTS, AGG_EXTRACT, fmt="csv", options=CSV_OPTIONS)
     return fact_extract
 
 
+def current_extract_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder of the current version of extract ``name``."""
+    from deedflow.plans.store import TableStore
+
+    record = TableStore(spark, root).current(EXTRACTS, name)
+    if record is None:
+        raise LookupError(f"extract {name} has not been written")
+    return record["path"]
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)

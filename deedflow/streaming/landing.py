@@ -2,11 +2,11 @@
 
 The stream's rows are file arrivals (the landing listing's columns).  Each
 micro-batch validates and loads its loadable files exactly as the batch
-loader does and commits every accepted file as a new version of its raw
-table; the stream's checkpoint records which arrivals are done.  A batch that
-is replayed after a restart finds its versions already committed and only
-rewrites its report, so no file is lost or loaded twice, and a file is
-visible whole or not at all.
+loader does, writes every accepted file and the batch's report into new
+folders, and commits them together; the stream's checkpoint records which
+arrivals are done.  A batch replayed after a restart finds its commit and
+does nothing, or redoes its work into fresh folders, so no file is lost or
+loaded twice, and a file is visible whole or not at all.
 """
 
 from __future__ import annotations
@@ -18,15 +18,20 @@ from pyspark.sql.streaming import StreamingQuery
 from deedflow.plans.load import REPORT_SCHEMA, file_statuses
 from deedflow.plans.store import TableStore
 from deedflow.schemas import RAW_COLUMNS
+from deedflow.session import run_id
 from deedflow.sources.delimited import parse_delimited_lines
 
 LISTING_SCHEMA = "path string, folder string, file_name string, modified_at timestamp, header_text string"
+REPORT_LAYER = "_stream_reports"
 
 
 def _load_batch(spark: SparkSession, store: TableStore, raw_text: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    report_path = f"{store.root}/_stream_reports/batch_id={batch_id}"
-    statuses = file_statuses(raw_text, batch).collect()  # one row per delivered file of this batch
     version = f"stream-{batch_id:08d}"
+    report_name = f"batch-{batch_id:08d}"
+    if store.is_committed(REPORT_LAYER, report_name, version):
+        return  # replay of a batch that completed before a restart
+    attempt = f"{version}-{run_id()[:8]}"
+    statuses = file_statuses(raw_text, batch).collect()  # one row per delivered file of this batch
     current = {r["name"]: r["source"] for r in store.commits().where(F.col("layer") == "raw").collect()}
     winners: dict[str, str] = {}
     for r in sorted(statuses, key=lambda r: r["file_name"]):
@@ -37,21 +42,23 @@ def _load_batch(spark: SparkSession, store: TableStore, raw_text: DataFrame, bat
         if earlier_source is not None and earlier_source > r["file_name"]:
             continue
         winners[r["table_name"]] = r["file_name"]
-    if winners and not store.is_committed("raw", next(iter(winners)), version):
+    records = []
+    if winners:
         chosen = spark.createDataFrame(list(winners.items()), "table_name string, path string")
         rows = parse_delimited_lines(raw_text, batch).join(F.broadcast(chosen), "path").select("table_name", *RAW_COLUMNS)
-        path, _, _ = store.write(rows, "raw", "_stream", ["table_name"], version=version)
+        path, _, _ = store.write(rows, "raw", "_stream", ["table_name"], version=attempt)
         rows_of = {r["file_name"]: r["rows"] for r in statuses}
-        store.commit(
-            [
-                ("raw", table, "table", f"{path}/table_name={table}", version, rows_of[file_name], file_name)
-                for table, file_name in winners.items()
-            ]
-        )
+        records += [
+            ("raw", table, "table", f"{path}/table_name={table}", version, rows_of[file_name], file_name)
+            for table, file_name in winners.items()
+        ]
     report = spark.createDataFrame(
         [(r["file_name"], r["table_name"], r["status"], r["rows"]) for r in statuses], REPORT_SCHEMA
-    )
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    ).coalesce(1)
+    report_path, _, report_rows = store.write(report, REPORT_LAYER, report_name, version=attempt)
+    records.append((REPORT_LAYER, report_name, "table", report_path, version, report_rows))
+    # Tables and report of the batch become visible together.
+    store.commit(records)
 
 
 def start_landing_stream(
@@ -81,10 +88,7 @@ def start_landing_stream(
 def landing_report(spark: SparkSession, root: str | None = None) -> DataFrame:
     """One row per delivered file loaded by the stream so far, as the batch loader reports it."""
     store = TableStore(spark, root)
-    try:
-        reports = spark.read.parquet(f"{store.root}/_stream_reports")
-    except Exception as exc:  # nothing has arrived yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], REPORT_SCHEMA)
-        raise
-    return reports.select("file_name", "table_name", "status", "rows")
+    reports = store.commits().where(F.col("layer") == REPORT_LAYER).select("path").collect()  # one per batch
+    if not reports:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.parquet(*[r["path"] for r in reports]).select("file_name", "table_name", "status", "rows")

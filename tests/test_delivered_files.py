@@ -37,6 +37,7 @@ def test_split_line_quotes_and_padding(spark):
 
 
 def test_parse_and_reject(spark):
+    # Made-up files and lines.
     listing = _listing(
         spark,
         [("new.txt", HEADER), ("ignored.csv", "a,b"), ("archive/old.txt", HEADER)],
@@ -77,6 +78,7 @@ def test_routing_and_headers(spark):
 
 
 def test_load_statuses_and_reload(spark, warehouse):
+    # Made-up files: one good, one with an over-long line, one with a header only.
     listing = _listing(spark, [("good.txt", HEADER), ("bad.txt", HEADER), ("empty.txt", HEADER)])
     text = _text(
         spark,

@@ -108,6 +108,7 @@ def test_staging_rejects(spark):
 
 
 def test_quality_checks_fail_when_they_should(spark):
+    # Made-up aggregate rows that break the checks.
     agg = spark.createDataFrame(
         [("1", "A", "01", 2019, 0), ("1", "A", "01", 2019, None), ("1", "A", "01", None, 5)],
         "code_commune string, commune string, code_departement string, annee int, nb_transactions long",

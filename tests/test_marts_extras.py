@@ -53,8 +53,10 @@ def test_corrections_are_idempotent_and_explained(spark, small, warehouse):
 def test_extract_round_trip(spark, small, tmp_path):
     _, _, fact = small
     agg = M.commune_year_stats(fact)
-    fact_path, agg_path = str(tmp_path / "fact"), str(tmp_path / "agg")
-    written = X.export_report_extracts(fact, agg, fact_path, agg_path)
+    root = str(tmp_path / "warehouse")
+    written = X.export_report_extracts(fact, agg, root)
+    fact_path = X.current_extract_path(spark, X.FACT_EXTRACT, root)
+    agg_path = X.current_extract_path(spark, X.AGG_EXTRACT, root)
     back = X.read_fact_extract(spark, fact_path)
     assert back.columns == [c.upper() for c in FACT_COLUMNS]
     assert back.exceptAll(written).count() == 0 and written.exceptAll(back).count() == 0
