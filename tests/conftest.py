@@ -18,7 +18,6 @@ def spark():
         "deedflow-tests",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": f"{folder}/checkpoints",
             "spark.deedflow.warehouse": f"{folder}/warehouse",
             "spark.driver.memory": "4g",
         },
