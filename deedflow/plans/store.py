@@ -9,8 +9,12 @@ operator removes them.
 
 Layout under the warehouse root::
 
-    <root>/<layer>/<name>/<version>/...   table data (Parquet)
-    <root>/_commits/                      JSON commit records
+    <root>/<layer>/<name>/<version>/...              table data (Parquet)
+    <root>/_commit_log/layer=<layer>/name=<name>/    JSON commit records
+
+Commit records are partitioned by table, so finding a table's current
+version reads only that table's records, however many tables the warehouse
+holds.
 """
 
 from __future__ import annotations
@@ -47,7 +51,7 @@ class TableStore:
 
     @property
     def commit_path(self) -> str:
-        return f"{self.root}/_commits"
+        return f"{self.root}/_commit_log"
 
     def new_version_path(self, layer: str, name: str, version: str | None = None) -> tuple[str, str]:
         version = version or f"v{_dt.datetime.now(_dt.UTC).strftime('%Y%m%dT%H%M%S')}-{run_id()[:12]}"
@@ -78,14 +82,16 @@ class TableStore:
         return path, version, int(observation.get["rows"])
 
     def commit(self, records: Sequence[tuple], source: str | None = None) -> None:
-        """Append commit records (layer, name, kind, path, version, rows[, source]) in one small file.
+        """Append commit records (layer, name, kind, path, version, rows[, source]) in one job.
 
         ``source`` (or a seventh field per record) names what the version was
-        built from, e.g. the delivered file of a raw table.
+        built from, e.g. the delivered file of a raw table.  All records of
+        one call are written by a single job.
         """
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
         rows = [(*r[:6], now, r[6] if len(r) > 6 else source) for r in records]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.commit_path)
+        df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("append").partitionBy("layer", "name").json(self.commit_path)
 
     def publish(
         self,
@@ -102,31 +108,43 @@ class TableStore:
         self.commit([(layer, name, kind, path, version, rows)])
         return path, rows
 
-    def log(self) -> DataFrame:
-        """Every commit record ever appended; empty before the first commit."""
+    def _read_log(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_path)
-        except Exception as exc:  # no commit yet: the folder does not exist
+            return self.spark.read.schema(schema).json(path)
+        except Exception as exc:  # nothing committed there yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+                return None
             raise
 
+    def log(self, layer: str | None = None, name: str | None = None) -> DataFrame:
+        """Commit records, all or those of one table; empty before the first commit."""
+        if layer is not None and name is not None:
+            own = T.StructType([f for f in COMMIT_SCHEMA.fields if f.name not in ("layer", "name")])
+            found = self._read_log(f"{self.commit_path}/layer={layer}/name={name}", own)
+            if found is not None:
+                return found.select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), *own.fieldNames())
+        else:
+            found = self._read_log(self.commit_path, COMMIT_SCHEMA)
+            if found is not None:
+                return found.select(*COMMIT_SCHEMA.fieldNames())
+        return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
     def commits(self) -> DataFrame:
         """Latest commit per (layer, name); empty before the first commit."""
-        log = self.log()
+        return self._latest(self.log())
+
+    @staticmethod
+    def _latest(log: DataFrame) -> DataFrame:
         latest = Window.partitionBy("layer", "name").orderBy(F.desc("committed_at"), F.desc("version"))
         return log.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).drop("__r")
 
     def is_committed(self, layer: str, name: str, version: str) -> bool:
         """True when this version of ``layer.name`` was committed at some point."""
-        found = self.log().where(
-            (F.col("layer") == layer) & (F.col("name") == name) & (F.col("version") == version)
-        )
-        return not found.isEmpty()
+        return not self.log(layer, name).where(F.col("version") == version).isEmpty()
 
     def current(self, layer: str, name: str) -> dict | None:
         """The latest commit record of ``layer.name`` as a dict, or None."""
-        rows = self.commits().where((F.col("layer") == layer) & (F.col("name") == name)).limit(1).collect()
+        rows = self._latest(self.log(layer, name)).limit(1).collect()
         return rows[0].asDict() if rows else None
 
     def read(self, layer: str, name: str) -> DataFrame:
