@@ -55,7 +55,7 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ..
         F.count(F.lit(1)).alias("n"),
         F.sum("length").alias("bytes"),
         F.max("modificationTime").alias("latest"),
-        F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
     ).first()
     return f"{__version__}+{CODE_FINGERPRINT}|{tables_dir}|{row['n']}|{row['bytes']}|{row['latest']}|{row['h']}"
 

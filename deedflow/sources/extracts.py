@@ -34,6 +34,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",  # the CSV writer trims text unless told otherwise
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }

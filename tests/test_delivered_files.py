@@ -137,3 +137,14 @@ def test_read_landing_folder_numbers_lines_per_file(spark, tmp_path):
     assert report == {"valeurs-2025.txt": ("loaded", 3)}
     parsed = {r["line_no"]: r["voie"] for r in parse_delimited_lines(lines, fixed, ["voie"]).collect()}
     assert parsed == {2: "RUE A", 3: "RUE | B", 4: "RUE C"}
+
+
+def test_very_long_quoted_fields(spark):
+    # Made-up lines: a 50,000-character quoted field, one of that length that never closes, text after a closing quote.
+    long_text = "x|" * 25_000
+    df = _text(spark, [("f", 1, f'a|"{long_text}"|b'), ("f", 2, f'a|"{long_text}'), ("f", 3, 'a|"abc"def|b')])
+    fields, ok = split_line(F.col("text"))
+    got = {r["line_no"]: (r["f"], r["ok"]) for r in df.select("line_no", fields.alias("f"), ok.alias("ok")).collect()}
+    assert got[1] == (["a", long_text, "b"], True)
+    assert got[2][1] is False
+    assert got[3] == (["a", '"abc"def', "b"], True)
