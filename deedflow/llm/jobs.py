@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.llm.chat import canonical_turns, format_chat, loss_text, read_turns
 from deedflow.llm.language import fit, identify_language
+from deedflow.llm.packing import pack
+from deedflow.llm.pages import extract_text
+from deedflow.llm.quality import clean_lines
 from deedflow.llm.simhash import near_duplicate_groups
 from deedflow.sources.tables import read_table
 
@@ -31,3 +35,40 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("language.score").alias("score"),
         F.col("language.ambiguous").alias("ambiguous"),
     )
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token sequences whose lengths are powers of two: one row per sequence."""
+    sequences = pack(read_table(spark, tables_dir, "documents"))
+    return sequences.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality measures and whether it stays in the corpus."""
+    judged = clean_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *[f"quality.{m}" for m in measures])
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format chat records (``conv_id``, ``record`` as JSON) and digest what can be read back from the training text."""
+    chats = format_chat(canonical_turns(records))
+    read = chats.select("conv_id", "layout", "formatted", read_turns(F.col("formatted")).alias("said"), loss_text(F.col("segments")).alias("learnt"))
+    lines = F.transform("said", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("said").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
