@@ -9,6 +9,7 @@ from deedflow.llm.chat import canonical_turns, format_chat, loss_text, read_turn
 from deedflow.llm.language import fit, identify_language
 from deedflow.llm.packing import pack
 from deedflow.llm.pages import extract_text
+from deedflow.llm.passages import repeated_passages
 from deedflow.llm.quality import clean_lines
 from deedflow.llm.simhash import near_duplicate_groups
 from deedflow.sources.tables import read_table
@@ -72,3 +73,8 @@ def chat_digests(records: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
         "layout",
     )
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with an earlier document."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
