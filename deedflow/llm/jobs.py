@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm.chat import canonical_turns, format_chat, loss_text, read_turns
+from deedflow.llm.contamination import find_contamination
 from deedflow.llm.language import fit, identify_language
 from deedflow.llm.packing import pack
 from deedflow.llm.pages import extract_text
 from deedflow.llm.passages import repeated_passages
 from deedflow.llm.quality import clean_lines
+from deedflow.llm.secret_scan import example_findings, scan, train
 from deedflow.llm.simhash import near_duplicate_groups
 from deedflow.sources.tables import read_table
 
@@ -78,3 +80,15 @@ def chat_digests(records: DataFrame) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share with an earlier document."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark, word for word or reworded."""
+    return find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every string in the documents that looks like a secret, and whether it is one; secrets are shown by hash only."""
+    found = scan(read_table(spark, tables_dir, "documents"), train(example_findings(spark)))
+    shown = F.when(F.col("is_secret"), F.sha2("candidate", 256)).otherwise(F.col("candidate"))
+    return found.select("doc_id", "number", F.length("candidate").alias("length"), shown.alias("finding"), "probability", "is_secret")
