@@ -22,6 +22,7 @@ PIECE = 1 << 20  # characters that are hashed at a time, so that memory stays bo
 SAMPLE_PER_LANGUAGE = 600  # labelled texts per language that a fit uses, about
 SHORT_WORDS = (1, 3, 12)  # a fit also sees the first words of its texts, since short texts occur too
 RIDGE = 0.3
+FIT_BLOCK = 1000  # texts whose features are in memory at a time during a fit
 SHARPNESS = 4.0  # how fast the loss of a bit grows with its margin
 AMBIGUOUS_BELOW = 0.5
 
@@ -132,12 +133,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: i
             )
 
     sample = labelled.where(drawn).mapInArrow(features, "lang string, buckets binary, counts binary").collect()
-    x, y = np.zeros((len(sample), BUCKETS), "float32"), np.zeros(len(sample), int)
-    for i, row in enumerate(sample):
-        x[i, np.frombuffer(row["buckets"], "<u2")] = np.frombuffer(row["counts"], "<u4")
-        y[i] = languages.index(row["lang"])
     codes = codewords(len(languages))
-    return LanguageModel(languages, codes, _ridge(_scaled(x), codes[y], np.bincount(y, minlength=len(languages))[y]))
+    return LanguageModel(languages, codes, _ridge(sample, languages, codes))
 
 
 def _openings(text: str) -> list[str]:
@@ -145,13 +142,26 @@ def _openings(text: str) -> list[str]:
     return [" ".join(words[:n]) for n in SHORT_WORDS if len(words) > n]
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Weights and offsets of least squares with every language weighing the same."""
-    weight = (1 / np.maximum(group, 1))[:, None].astype("float32")
-    weight *= len(x) / max(weight.sum(), 1e-9)
-    x = np.hstack([x, np.ones((len(x), 1), "float32")])
-    gram = x.T @ (x * weight) + RIDGE * np.eye(x.shape[1], dtype="float32")
-    return np.linalg.solve(gram, x.T @ (y * weight)).astype("float32")
+def _ridge(sample: list, languages: list[str], codes: np.ndarray) -> np.ndarray:
+    """Weights and offsets of least squares with every language weighing the same.
+
+    Texts are unpacked a block at a time, so only the sums of products stay in memory.
+    """
+    label = np.array([languages.index(row["lang"]) for row in sample], int)
+    weight = (len(sample) / np.maximum(np.bincount(label, minlength=len(languages)), 1) / len(languages)).astype("float32")
+    gram = RIDGE * np.eye(BUCKETS + 1, dtype="float32")
+    target = np.zeros((BUCKETS + 1, codes.shape[1]), "float32")
+    for start in range(0, len(sample), FIT_BLOCK):
+        block, own = sample[start : start + FIT_BLOCK], label[start : start + FIT_BLOCK]
+        x = np.zeros((len(block), BUCKETS + 1), "float32")
+        for i, row in enumerate(block):
+            x[i, np.frombuffer(row["buckets"], "<u2")] = np.frombuffer(row["counts"], "<u4")
+        x[:, :-1] = _scaled(x[:, :-1])
+        x[:, -1] = 1
+        weighted = x * weight[own][:, None]
+        gram += weighted.T @ x
+        target += weighted.T @ codes[own]
+    return np.linalg.solve(gram, target).astype("float32")
 
 
 def predictor(model: LanguageModel):
