@@ -33,11 +33,6 @@ def round_ratio(numerator: Column, denominator: Column, digits: int = 0, scale:
     return F.when(denominator > 0, result)
 
 
-def round_half_away(value: Column, digits: int = 0) -> Column:
-    """Decimal ``value`` rounded half away from zero (``round``, never ``bround``)."""
-    return F.round(value, digits)
-
-
 def pct_change(current: Column, previous: Column) -> Column:
     """Percent change from ``previous`` to ``current``; null if either is null or previous is 0."""
     cur = current.cast("double")

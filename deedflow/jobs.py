@@ -27,6 +27,7 @@ from deedflow.plans import refresh as RF
 from deedflow.plans.shared import shared_marts
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
+from deedflow.session import warehouse_root
 from deedflow.sources import delimited as D
 from deedflow.sources import extracts as X
 from deedflow.sources import landing as LF
@@ -407,8 +408,13 @@ def _corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact with the re-issued 2023 deeds merged in by id."""
-    return C.apply_corrections_upsert(spark, _fact(spark, tables_dir), _corrections(spark, tables_dir))
+    """The fact of the yearly files with the re-issued 2023 deeds merged in by id.
+
+    It is published beside the current marts, which may hold later periods.
+    ``plans.corrections`` merges a correction into the current marts.
+    """
+    root = f"{warehouse_root(spark)}/corrected-years"
+    return C.apply_corrections_upsert(spark, _fact(spark, tables_dir), _corrections(spark, tables_dir), root)
 
 
 def correction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

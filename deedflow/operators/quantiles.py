@@ -2,33 +2,20 @@
 
 ``F.median`` keeps every distinct value of a group in one aggregation
 buffer, so one very large group (a city holding a third of all sales) would
-have to fit in one task's memory.  This operator instead:
+have to fit in one task's memory.  This operator narrows the search instead:
 
 1. stacks the measures into (group, measure, value) rows and counts each
    distinct value (a hash aggregate with map-side combine);
-2. range-partitions those counted values on (group, measure, value), which
-   splits a large group over many tasks in value order;
-3. sums each task's share of each group (one row per task and group) and,
-   from those shares, finds which task holds each wanted rank;
-4. reads only those tasks' shares, ranks the values there with a small
-   window, and interpolates between the two middle ranks.
-
-Memory per task is bounded by a range partition's size, whatever the skew.
+2. adds those counts up per value band, half a per cent wide, which gives at
+   most some thousand bands per group whatever the number of rows;
+3. finds the band that holds each wanted rank;
+4. ranks the values of those bands only, each band by itself, and
+   interpolates between the two neighbouring ranks.
+
 The quantile at ``q`` is the value at 0-based rank ``q * (n - 1)``, linearly
 interpolated between neighbours (for ``q = 0.5``, the mean of the two middle
 values of an even count).  Arithmetic stays in decimals, so the result is
 exact.
-
-When a first, cheap aggregate proves that every group holds at most
-``max_group_values`` distinct values, Spark's own exact ``percentile`` with
-the value counts as frequencies does the same job in one aggregation; its
-buffer per group is then bounded by that check.  Values are scaled to whole
-numbers first.  The interpolated result then has at most as many decimals as
-the probabilities (one for a median), so rounding the double that
-``percentile`` returns to those decimals gives the exact value, provided the
-scaled values are small enough for the double's error to stay below half of
-that last decimal; the check proves that too, and otherwise the
-range-partitioned search runs.
 """
 
 from __future__ import annotations
@@ -38,13 +25,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.session import materialize
-
 VALUE_TYPE = "decimal(30,7)"  # 23 integer digits and 7 decimals: every price, area and unit price fits
 RESULT_TYPE = "decimal(38,11)"
-SCALE = 10**7  # VALUE_TYPE's unit as a whole number
-MAX_SCALED = 2**52  # whole numbers below this, and their halves, are exact in a double
-MAX_GROUP_VALUES = 200_000  # distinct values one aggregation buffer may hold
+BANDS_PER_E = 200  # value bands between a value and e times that value
 
 
 def quantile_column(measure: str, q: float) -> str:
@@ -52,154 +35,81 @@ def quantile_column(measure: str, q: float) -> str:
     return f"{measure}_p{int(round(q * 100))}"
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    measures: dict[str, Column],
-    probs: list[float],
-    partitions: int | None = None,
-    max_group_values: int = MAX_GROUP_VALUES,
-) -> DataFrame:
+def value_band(value: Column) -> Column:
+    """Number of the band that holds ``value``; a larger value never has a smaller number."""
+    size = F.log1p(F.abs(value).cast("double"))
+    return F.floor(F.signum(value.cast("double")) * size * F.lit(BANDS_PER_E)).cast("int")
+
+
+def _wanted_ranks(probs: list[float]) -> Column:
+    """Per probability, the ranks below and above ``q * (n - 1)`` and the fraction between them."""
+    ranks = []
+    for i, q in enumerate(probs):
+        exact = F.lit(q).cast("decimal(5,4)") * (F.col("__n") - F.lit(1)).cast("decimal(20,0)")
+        fraction = (exact - F.floor(exact)).cast("decimal(5,4)")
+        for side, rank in enumerate((F.floor(exact), F.ceil(exact))):
+            ranks.append(
+                F.struct(
+                    F.lit(i).alias("q"), F.lit(side).alias("side"), rank.cast("long").alias("rank"), fraction.alias("fraction")
+                )
+            )
+    return F.array(*ranks)
+
+
+def _ranks_within(ranks: Column, first: Column, count: Column) -> Column:
+    return F.filter(ranks, lambda r: (r["rank"] >= first) & (r["rank"] < first + count))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column], probs: list[float]) -> DataFrame:
     """Exact quantiles of each measure per group of ``keys``.
 
     Returns one row per group that has at least one non-null value, with a
     ``decimal(38,11)`` column per (measure, q) named by ``quantile_column``;
     a measure with no values in a group gives null.  Null keys form groups.
-    ``probs`` may carry up to four decimals.
+    Without keys there is always one row.  ``probs`` may carry up to four
+    decimals.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = [*keys, "__measure"]
-
-    stacked = df.select(
-        *keys,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("__measure"), value.cast(VALUE_TYPE).alias("__value"))
-                    for name, value in measures.items()
-                ]
-            )
-        ),
-    ).where(F.col("__value").isNotNull())
-    counted = stacked.groupBy(*group, "__value").agg(F.count(F.lit(1)).alias("__weight"))
-
-    decimals = _prob_decimals(probs)
-    if _groups_are_small(counted, group, max_group_values, _largest_exact(decimals, probs)):
-        return _pivot(_percentile_per_group(counted, group, probs, decimals), keys, measures, probs)
-
-    order = [F.col(k).asc_nulls_first() for k in group] + [F.col("__value").asc()]
-    # Range bounds come from a sample; writing the (narrow) counted values once
-    # makes every branch below read the same slices.
-    ranged = materialize(
-        counted.repartitionByRange(n_parts, *order).withColumn("__part", F.spark_partition_id()), "quantiles"
+    values = [
+        F.struct(F.lit(name).alias("__measure"), value.cast(VALUE_TYPE).alias("__value")) for name, value in measures.items()
+    ]
+    stacked = df.select(*keys, F.inline(F.array(*values))).where(F.col("__value").isNotNull())
+    counted = (
+        stacked.groupBy(*group, "__value")
+        .agg(F.count(F.lit(1)).alias("__weight"))
+        .withColumn("__band", value_band(F.col("__value")))
     )
 
-    shares = ranged.groupBy("__part", *group).agg(F.sum("__weight").alias("__share"))
     whole_group = Window.partitionBy(*group)
-    earlier = whole_group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    shares = shares.withColumn("__start", F.coalesce(F.sum("__share").over(earlier), F.lit(0))).withColumn(
-        "__n", F.sum("__share").over(whole_group)
+    earlier = whole_group.orderBy("__band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (
+        counted.groupBy(*group, "__band")
+        .agg(F.sum("__weight").alias("__count"))
+        .withColumn("__first", F.coalesce(F.sum("__count").over(earlier), F.lit(0)))
+        .withColumn("__n", F.sum("__count").over(whole_group))
+        .withColumn("__ranks", _ranks_within(_wanted_ranks(probs), F.col("__first"), F.col("__count")))
+        .where(F.size("__ranks") > 0)
     )
-
-    # Wanted ranks: floor and ceiling of q * (n - 1) for each q, with the fraction between them.
-    targets = []
-    for i, q in enumerate(probs):
-        exact_pos = F.lit(q).cast("decimal(5,4)") * (F.col("__n") - F.lit(1)).cast("decimal(20,0)")
-        low = F.floor(exact_pos).cast("long")
-        high = F.ceil(exact_pos).cast("long")
-        frac = (exact_pos - F.floor(exact_pos)).cast("decimal(5,4)")
-        targets.append(F.struct(F.lit(i).alias("q"), F.lit(0).alias("side"), low.alias("pos"), frac.alias("frac")))
-        targets.append(F.struct(F.lit(i).alias("q"), F.lit(1).alias("side"), high.alias("pos"), frac.alias("frac")))
-    in_share = F.filter(
-        F.array(*targets),
-        lambda t: (t["pos"] >= F.col("__start")) & (t["pos"] < F.col("__start") + F.col("__share")),
-    )
-    hits = shares.select("__part", *group, "__start", F.explode(in_share).alias("__t")).select(
-        "__part",
-        *group,
-        (F.col("__t.pos") - F.col("__start")).alias("__local_pos"),
-        F.col("__t.q").alias("__q"),
-        F.col("__t.side").alias("__side"),
-        F.col("__t.frac").alias("__frac"),
-    )
-
-    # Rename the hit side's columns: both sides descend from the same stored rows.
-    hit_cols = {c: f"__hit{c}" for c in ["__part", *group]}
-    hits = hits.select(*[F.col(c).alias(hit_cols.get(c, c)) for c in hits.columns])
-    hit_shares = hits.select(*hit_cols.values()).distinct()
-
-    def same_share(left: DataFrame, right: DataFrame) -> Column:
-        return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[h]) for c, h in hit_cols.items()])
-
-    needed = ranged.join(hit_shares, same_share(ranged, hit_shares), "left_semi")
-    in_share_order = Window.partitionBy("__part", *group).orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
-    needed = needed.withColumn("__upto", F.sum("__weight").over(in_share_order))
-    picked = needed.join(
-        hits,
-        same_share(needed, hits)
-        & (hits["__local_pos"] >= needed["__upto"] - needed["__weight"])
-        & (hits["__local_pos"] < needed["__upto"]),
-    ).select(*group, "__q", "__side", "__frac", "__value")
-
-    per_q = picked.groupBy(*group, "__q").agg(
-        F.max(F.when(F.col("__side") == 0, F.col("__value"))).alias("__low"),
-        F.max(F.when(F.col("__side") == 1, F.col("__value"))).alias("__high"),
-        F.max("__frac").alias("__frac"),
+    # Both sides descend from the same counts, so the bands' keys get names of their own.
+    own = {c: f"__of{c}" for c in [*group, "__band"]}
+    bands = bands.select(*[F.col(c).alias(name) for c, name in own.items()], "__first", "__ranks")
+    same_band = reduce(lambda a, b: a & b, [counted[c].eqNullSafe(bands[name]) for c, name in own.items()])
+
+    up_to = Window.partitionBy(*group, "__band").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.join(bands, same_band).withColumn(
+        "__start", F.col("__first") + F.sum("__weight").over(up_to) - F.col("__weight")
     )
-    per_q = per_q.withColumn(
-        "__quantile",
-        (F.col("__low") + (F.col("__high") - F.col("__low")) * F.col("__frac")).cast(RESULT_TYPE),
-    )
-    return _pivot(per_q, keys, measures, probs)
-
-
-def _prob_decimals(probs: list[float]) -> int:
-    """Decimals of the probabilities (at most four)."""
-    return max(len(f"{q:.4f}".rstrip("0").split(".")[1]) for q in probs)
-
-
-def _largest_exact(decimals: int, probs: list[float]) -> float:
-    """Largest scaled value for which rounding the double result recovers the exact quantile."""
-    if all(q == 0.5 for q in probs):
-        return MAX_SCALED  # the mean of two whole numbers is exact in a double
-    # A double carries 52 bits; keep its error (a few ulps) below half of the last decimal.
-    return MAX_SCALED / (16 * 10**decimals)
-
-
-def _groups_are_small(counted: DataFrame, group: list[str], limit: int, largest: float) -> bool:
-    """True when every group has at most ``limit`` distinct values and all scaled values stay below ``largest``."""
-    sizes = counted.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("__distinct"), F.max(F.abs(F.col("__value"))).alias("__largest")
+    found = ranked.select(
+        *group, "__value", F.explode(_ranks_within(F.col("__ranks"), F.col("__start"), F.col("__weight"))).alias("__rank")
     )
-    row = sizes.agg(F.max("__distinct").alias("d"), F.max("__largest").alias("v")).first()
-    if row["d"] is None:
-        return True
-    return row["d"] <= limit and float(row["v"]) * SCALE < largest
-
-
-def _percentile_per_group(counted: DataFrame, group: list[str], probs: list[float], decimals: int) -> DataFrame:
-    """(group, __q, __quantile) rows from one exact percentile aggregation over counted values."""
-    scaled = (F.col("__value") * F.lit(SCALE)).cast("long")
-    found = counted.groupBy(*group).agg(F.percentile(scaled, [float(q) for q in probs], F.col("__weight")).alias("__p"))
-    unit = F.lit(1 / SCALE).cast("decimal(8,7)")
-    exact_scaled = F.round(F.col("__scaled"), decimals).cast(f"decimal(30,{decimals})")
-    return found.select(*group, F.posexplode("__p").alias("__q", "__scaled")).select(
-        *group, "__q", (exact_scaled * unit).cast(RESULT_TYPE).alias("__quantile")
+    return found.groupBy(*keys).agg(
+        *[_interpolated(name, i).alias(quantile_column(name, q)) for name in measures for i, q in enumerate(probs)]
     )
 
 
-def _pivot(per_q: DataFrame, keys: list[str], measures: dict[str, Column], probs: list[float]) -> DataFrame:
-    pivots = [
-        F.max(F.when((F.col("__measure") == F.lit(name)) & (F.col("__q") == F.lit(i)), F.col("__quantile"))).alias(
-            quantile_column(name, q)
-        )
-        for name in measures
-        for i, q in enumerate(probs)
-    ]
-    return per_q.groupBy(*keys).agg(*pivots)
-
-
-def exact_median(df: DataFrame, keys: list[str], measures: dict[str, Column], partitions: int | None = None) -> DataFrame:
-    """Exact medians (mean of the two middle values for even counts) per group."""
-    return exact_quantiles(df, keys, measures, [0.5], partitions)
+def _interpolated(measure: str, q: int) -> Column:
+    """The quantile number ``q`` of ``measure``, from the group's found ranks."""
+    own = (F.col("__measure") == F.lit(measure)) & (F.col("__rank.q") == F.lit(q))
+    low = F.max(F.when(own & (F.col("__rank.side") == 0), F.col("__value")))
+    high = F.max(F.when(own & (F.col("__rank.side") == 1), F.col("__value")))
+    return (low + (high - low) * F.max(F.when(own, F.col("__rank.fraction")))).cast(RESULT_TYPE)

@@ -12,7 +12,6 @@ ties downstream so that reruns produce identical tables.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +38,6 @@ def tag_periods(lines: DataFrame) -> DataFrame:
     return lines.withColumn("source_file", period_of_file("source_name"))
 
 
-def union_periods(raw_tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack raw tables keyed by file name, matching columns by name and keeping repeats.
-
-    Each table gets ``source_name`` (its file) and ``source_file`` (its period).
-    Columns a table lacks are filled with nulls.
-    """
-    tagged = [
-        df.withColumn("source_name", F.lit(name)).withColumn("source_file", period_of_file(F.lit(name)))
-        for name, df in raw_tables.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
-
 def union_lines(lines: DataFrame) -> DataFrame:
     """The yearly lines table, tagged with its period, columns in raw order."""
     tagged = tag_periods(lines)
@@ -66,14 +52,14 @@ def fill_missing_ids(lines: DataFrame, partitions: int | None = None) -> DataFra
     ``source_name`` and ``line_no``.  Every line is numbered, including lines
     with an id and lines staging later drops.  Adds ``is_fallback``.
 
-    Only the three order columns are numbered; the numbers join back on
-    (``source_name``, ``line_no``), the lines' unique key.
+    Only the order columns are numbered; the numbers of id-less lines join
+    back on (``source_name``, ``line_no``), the lines' unique key.
     """
-    keys = lines.select("source_name", "line_no", clean_text("date_mutation").alias("__date_key"))
-    order = [F.col("__date_key").asc_nulls_last(), F.col("source_name").asc(), F.col("line_no").asc()]
-    positions = number_rows(keys, order, "__position", partitions).drop("__date_key")
     fallback = is_missing("identifiant_de_document")
-    numbered = lines.join(positions, ["source_name", "line_no"])
+    keys = lines.select("source_name", "line_no", clean_text("date_mutation").alias("__date_key"), fallback.alias("__no_id"))
+    order = [F.col("__date_key").asc_nulls_last(), F.col("source_name").asc(), F.col("line_no").asc()]
+    positions = number_rows(keys, order, "__position", partitions).where("__no_id").drop("__date_key", "__no_id")
+    numbered = lines.join(positions, ["source_name", "line_no"], "left")
     return numbered.withColumn("is_fallback", fallback).withColumn(
         "identifiant_de_document",
         F.when(fallback, F.col("__position").cast("string")).otherwise(F.col("identifiant_de_document")),

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.parsing import is_missing
-from deedflow.operators.marts import build_fact
+from deedflow.operators.marts import build_fact, commune_year_stats
 from deedflow.operators.staging import type_lines
+from deedflow.plans.refresh import AGG_TABLE, FACT_TABLE
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, RAW_COLUMNS
 from deedflow.sources.delimited import parse_delimited_lines
@@ -25,6 +26,7 @@ from deedflow.sources.delimited import parse_delimited_lines
 CORRECTION_FILE = "valeurs-2023-rectificatif.txt"
 CORRECTION_PERIOD = "2023"
 KEY = "identifiant_de_document"
+LOG_TABLE = "fct_corrections_log"
 
 
 def correction_lines(
@@ -79,13 +81,30 @@ def correction_changes(before: DataFrame, after: DataFrame, corrections: DataFra
 
 
 def apply_corrections_upsert(
-    spark: SparkSession, fact: DataFrame, corrections: DataFrame, root: str | None = None
+    spark: SparkSession, fact: DataFrame | None, corrections: DataFrame, root: str | None = None
 ) -> DataFrame:
-    """Publish the corrected fact as a new version and log every changed id with old and new price."""
+    """Publish ``fact`` (None: the published fact) with the corrections merged in, and return it.
+
+    The aggregate is rebuilt from the new fact, and every changed id is added
+    to the corrections log with its old and new price.  The three tables are
+    committed together.
+    """
     store = TableStore(spark, root)
-    merged = apply_corrections(fact, corrections)
-    path, _ = store.publish(merged.select(*FACT_COLUMNS), "marts", "fct_transactions", ["annee"])
-    after = spark.read.parquet(path).select(*FACT_COLUMNS)
-    changes = correction_changes(fact, after, corrections).withColumn("applied_at", F.current_timestamp())
-    store.publish(changes.where(F.col("change") != "unchanged"), "marts", "fct_corrections_log")
+    before = (store.read("marts", FACT_TABLE) if fact is None else fact).select(*FACT_COLUMNS)
+    merged = apply_corrections(before, corrections)
+    fact_at, fact_version, fact_rows = store.write(merged.select(*FACT_COLUMNS), "marts", FACT_TABLE, ["annee"])
+    after = spark.read.parquet(fact_at).select(*FACT_COLUMNS)
+    agg_at, agg_version, agg_rows = store.write(commune_year_stats(after), "marts", AGG_TABLE)
+    changes = correction_changes(before, after, corrections).where(F.col("change") != "unchanged")
+    changes = changes.withColumn("applied_at", F.current_timestamp())
+    if store.current("marts", LOG_TABLE):
+        changes = store.read("marts", LOG_TABLE).unionByName(changes)
+    log_at, log_version, log_rows = store.write(changes, "marts", LOG_TABLE)
+    store.commit(
+        [
+            ("marts", FACT_TABLE, "table", fact_at, fact_version, fact_rows),
+            ("marts", AGG_TABLE, "table", agg_at, agg_version, agg_rows),
+            ("marts", LOG_TABLE, "table", log_at, log_version, log_rows),
+        ]
+    )
     return after

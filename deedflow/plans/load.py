@@ -4,8 +4,8 @@ Every file is validated in full before its table is replaced: a file with a
 line that has more fields than its header fails and keeps its previous
 table; a file with a header and no data lines is skipped.  All accepted
 files are written by one partitioned job (one folder per table) and
-committed together, so the work is a single pass over the delivered lines
-however many files arrive.
+committed together, so the delivered lines are split once for the checks and
+once for the write, however many files arrive.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from deedflow.plans.store import TableStore
 from deedflow.schemas import RAW_COLUMNS
-from deedflow.sources.delimited import parse_delimited_lines, reject_malformed_lines
+from deedflow.sources.delimited import delivered_lines, parse_delimited_lines
+from deedflow.sources.files import is_hidden, read_landing_folder
 from deedflow.sources.landing import route_files_to_tables
 
 REPORT_SCHEMA = "file_name string, table_name string, status string, rows bigint"
@@ -29,16 +30,16 @@ def file_statuses(raw_text: DataFrame, listing: DataFrame) -> DataFrame:
     """
     routes = route_files_to_tables(listing)
     delivered = routes.join(raw_text.select(F.col("path").alias("file_name")).distinct(), "file_name", "left_semi")
-    parsed = parse_delimited_lines(raw_text, listing).groupBy(F.col("path").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("parsed_rows")
-    )
-    too_long = (
-        reject_malformed_lines(raw_text, listing)
-        .where(F.col("reason") == "too_many_fields")
-        .groupBy(F.col("path").alias("file_name"))
-        .agg(F.count(F.lit(1)).alias("too_long"))
+    fits = F.col("field_count") <= F.col("header_count")
+    counts = (
+        delivered_lines(raw_text, listing)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(F.col("well_formed") & fits).alias("parsed_rows"),
+            F.count_if(F.col("well_formed") & ~fits).alias("too_long"),
+        )
     )
-    joined = delivered.join(parsed, "file_name", "left").join(too_long, "file_name", "left")
+    joined = delivered.join(counts, "file_name", "left")
     status = (
         F.when(F.coalesce(F.col("too_long"), F.lit(0)) > 0, F.lit("failed"))
         .when(F.coalesce(F.col("parsed_rows"), F.lit(0)) == 0, F.lit("skipped"))
@@ -86,15 +87,19 @@ def read_raw_table(spark: SparkSession, table_name: str, root: str | None = None
     return TableStore(spark, root).read("raw", table_name)
 
 
-
 def load_landing_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Read a landing folder of delivered text files and load its loadable files.
 
-    Header lines lose a trailing carriage return before their names are read,
-    as data lines do when they are split.
+    Every loadable file has a row in the report.  An empty file is skipped; a
+    file that Spark hides because of its name (``_x.txt``) fails, and loads
+    once it is renamed.  Header lines lose a trailing carriage return before
+    their names are read, as data lines do when they are split.
     """
-    from deedflow.sources.files import read_landing_folder
-
     lines, listing = read_landing_folder(spark, folder)
     listing = listing.withColumn("header_text", F.regexp_replace("header_text", "\r$", ""))
-    return load_raw_files(spark, lines, listing, root)
+    report = load_raw_files(spark, lines, listing, root)
+    without_lines = route_files_to_tables(listing).join(report, "file_name", "left_anti")
+    status = F.when(is_hidden(F.col("file_name")), F.lit("failed")).otherwise(F.lit("skipped"))
+    return report.unionByName(
+        without_lines.select("file_name", "table_name", status.alias("status"), F.lit(0).cast("long").alias("rows"))
+    )

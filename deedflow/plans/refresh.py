@@ -1,9 +1,8 @@
 """End-to-end jobs over the yearly lines: stage, build and publish the marts, run the checks.
 
-``build_marts`` composes the lazy DataFrames; the jobs here write them.  Each
-mart is published atomically (see ``store``), so a run stopped at any point
-and started again, or run twice, leaves tables equal to one clean run apart
-from ``loaded_at``.
+Staging, fact and aggregate of a build are published together (see ``store``),
+so a run stopped at any point and started again, or run twice, leaves tables
+equal to one clean run apart from ``loaded_at``.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 from deedflow.operators.marts import build_fact, commune_year_stats
 from deedflow.operators.quality import quality_suite
 from deedflow.operators.staging import staged_with_lineage
+from deedflow.plans.load import load_raw_files
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
-from deedflow.session import materialize
+from deedflow.sources.delimited import parse_delimited_lines
 from deedflow.sources.landing import route_files_to_tables
 
 STAGING_VIEW = "stg_mutations"
@@ -28,9 +28,12 @@ AGG_TABLE = "agg_communes"
 SUITE_TABLE = "quality_results"
 
 
+LAYERS = ("raw", "staging", "marts")
+
+
 @dataclass
 class Marts:
-    """Lazy DataFrames of one build: staging (with lineage), fact and aggregate."""
+    """One build as read back from its published tables: staging (with lineage), fact and aggregate."""
 
     staged: DataFrame
     fact: DataFrame
@@ -41,34 +44,34 @@ class Marts:
         return self.staged.select(*STAGED_COLUMNS)
 
 
-def build_marts(lines: DataFrame, loaded_at: _dt.datetime | None = None) -> Marts:
-    """Stage the yearly lines once, then compose fact and aggregate over them.
+def publish_marts(store: TableStore, lines: DataFrame, loaded_at: _dt.datetime | None = None) -> Marts:
+    """Stage the yearly lines, build the fact from the staging rows and the aggregate from the fact.
 
-    The staging rows are written once to the checkpoint folder: the fact, the
-    staging view and the checks all read them, so the numbering join and the
-    typing are not repeated for each.
+    Each step reads what the one before it wrote, so nothing is computed
+    twice.  The three tables are committed together.  The staging rows are
+    also the session's view ``stg_mutations``.
     """
-    staged = materialize(staged_with_lineage(lines, loaded_at), "staged")
-    fact = build_fact(staged)
-    return Marts(staged=staged, fact=fact, agg=commune_year_stats(fact))
-
-
-def publish_staging_view(spark: SparkSession, marts: Marts, name: str = STAGING_VIEW) -> None:
-    marts.staging_view.createOrReplaceTempView(name)
-
-
-def write_marts(store: TableStore, marts: Marts) -> tuple[DataFrame, DataFrame]:
-    """Write fact (partitioned by year) then aggregate from the written fact; return both as read back."""
-    fact_path, fact_rows = store.publish(marts.fact.select(*FACT_COLUMNS), "marts", FACT_TABLE, ["annee"])
     spark = store.spark
-    fact = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-    agg_path, _ = store.publish(commune_year_stats(fact), "marts", AGG_TABLE)
-    return fact, spark.read.parquet(agg_path)
+    staged_at, staged_version, staged_rows = store.write(staged_with_lineage(lines, loaded_at), "staging", STAGING_VIEW)
+    staged = spark.read.parquet(staged_at)
+    fact_at, fact_version, fact_rows = store.write(build_fact(staged).select(*FACT_COLUMNS), "marts", FACT_TABLE, ["annee"])
+    fact = spark.read.parquet(fact_at).select(*FACT_COLUMNS)
+    agg_at, agg_version, agg_rows = store.write(commune_year_stats(fact), "marts", AGG_TABLE)
+    store.commit(
+        [
+            ("staging", STAGING_VIEW, "view", staged_at, staged_version, staged_rows),
+            ("marts", FACT_TABLE, "table", fact_at, fact_version, fact_rows),
+            ("marts", AGG_TABLE, "table", agg_at, agg_version, agg_rows),
+        ]
+    )
+    marts = Marts(staged=staged, fact=fact, agg=spark.read.parquet(agg_at))
+    marts.staging_view.createOrReplaceTempView(STAGING_VIEW)
+    return marts
 
 
-def run_quality_suite(store: TableStore, staged: DataFrame, fact: DataFrame, agg: DataFrame) -> DataFrame:
+def run_quality_suite(store: TableStore, marts: Marts) -> DataFrame:
     """Run the nine checks and store their result with the run time."""
-    result = quality_suite(staged, fact, agg).withColumn("run_at", F.current_timestamp())
+    result = quality_suite(marts.staging_view, marts.fact, marts.agg).withColumn("run_at", F.current_timestamp())
     path, _ = store.publish(result, "marts", SUITE_TABLE)
     return store.spark.read.parquet(path)
 
@@ -79,11 +82,9 @@ def refresh_marts(spark: SparkSession, lines: DataFrame, root: str | None = None
     Returns the published aggregate.
     """
     store = TableStore(spark, root)
-    marts = build_marts(lines, loaded_at)
-    publish_staging_view(spark, marts)
-    fact, agg = write_marts(store, marts)
-    run_quality_suite(store, marts.staging_view, fact, agg)
-    return agg
+    marts = publish_marts(store, lines, loaded_at)
+    run_quality_suite(store, marts)
+    return marts.agg
 
 
 def raw_tables_from_lines(lines: DataFrame) -> DataFrame:
@@ -98,42 +99,38 @@ def publish_layers(spark: SparkSession, lines: DataFrame, root: str | None = Non
     """Publish raw tables, the staging view and the marts under raw, staging and marts.
 
     Raw tables are written in one partitioned job (one folder per table) and
-    committed together; the staging view is registered in the session; the
-    marts are fully rebuilt.  Returns one row per published object.
+    committed together; the marts are fully rebuilt; SQL finds every object as
+    ``<layer>.<name>``.  Returns one row per published object.
     """
     store = TableStore(spark, root)
-    raw = raw_tables_from_lines(lines).drop("source_name")
-    raw_path, version, _ = store.write(raw, "raw", "_batch", ["table_name"])
-    counts = spark.read.parquet(raw_path).groupBy("table_name").count().collect()
+    raw = raw_tables_from_lines(lines)
+    raw_path, version, _ = store.write(raw.drop("source_name"), "raw", "_batch", ["table_name"])
+    counts = raw.groupBy("table_name", "source_name").count().collect()  # one row per loaded file
     store.commit(
-        [("raw", r["table_name"].lower(), "table", f"{raw_path}/table_name={r['table_name']}", version, r["count"]) for r in counts]
+        [
+            ("raw", r["table_name"], "table", f"{raw_path}/table_name={r['table_name']}", version, r["count"], r["source_name"])
+            for r in counts
+        ]
     )
-    marts = build_marts(lines, loaded_at)
-    publish_staging_view(spark, marts)
-    fact, agg = write_marts(store, marts)
-    staged_rows = marts.staging_view.count()
-    listing = store.commits().where(F.col("layer").isin("raw", "marts") & F.col("name").isin(
-        [r["table_name"].lower() for r in counts] + [FACT_TABLE, AGG_TABLE]
-    ))
-    staging = spark.createDataFrame(
-        [("staging", STAGING_VIEW, "view", staged_rows)], "layer string, object_name string, kind string, row_count bigint"
+    publish_marts(store, lines, loaded_at)
+    register_layers(spark, root)
+    published = [r["table_name"] for r in counts] + [STAGING_VIEW, FACT_TABLE, AGG_TABLE]
+    return (
+        store.commits()
+        .where(F.col("layer").isin(*LAYERS) & F.col("name").isin(published))
+        .select("layer", F.lower("name").alias("object_name"), "kind", "row_count")
     )
-    return listing.select(
-        "layer", F.lower("name").alias("object_name"), "kind", F.col("row_count").cast("long")
-    ).unionByName(staging)
 
 
 def register_layers(spark: SparkSession, root: str | None = None) -> None:
-    """Expose the latest committed tables as catalog tables ``<layer>.<name>``."""
+    """Let SQL read the latest committed tables as ``<layer>.<name>``, e.g. ``marts.fct_transactions``."""
     store = TableStore(spark, root)
-    for record in store.commits().collect():
-        if record["name"].startswith("_"):
-            continue
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {record['layer']} LOCATION '{store.root}/{record['layer']}'")
-        spark.sql(f"DROP TABLE IF EXISTS {record['layer']}.{record['name']}")
-        spark.sql(
-            f"CREATE TABLE {record['layer']}.{record['name']} USING parquet LOCATION '{record['path']}'"
-        )
+    columns = {STAGING_VIEW: STAGED_COLUMNS, FACT_TABLE: FACT_COLUMNS}
+    for record in store.commits().where(F.col("layer").isin(*LAYERS)).collect():  # one row per table
+        layer, name = record["layer"], record["name"]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{store.root}/{layer}'")
+        chosen = ", ".join(columns.get(name, ["*"]))
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS SELECT {chosen} FROM parquet.`{record['path']}`")
 
 
 NEW_PERIOD_FILE = "valeurs-2024-s1.txt"
@@ -159,15 +156,10 @@ def append_new_period(
     ids may change; a rerun with the same files gives the same marts.
     Returns the updated aggregate.
     """
-    from deedflow.plans.load import load_raw_files
-    from deedflow.sources.delimited import parse_delimited_lines
-
     load_raw_files(spark, raw_text, listing, root)
     store = TableStore(spark, root)
     new_lines = delivered_as_lines(parse_delimited_lines(raw_text, listing), new_file)
     all_lines = lines.unionByName(new_lines, allowMissingColumns=True)
-    marts = build_marts(all_lines, loaded_at)
-    publish_staging_view(spark, marts)
-    fact, agg = write_marts(store, marts)
-    run_quality_suite(store, marts.staging_view, fact, agg)
-    return agg
+    marts = publish_marts(store, all_lines, loaded_at)
+    run_quality_suite(store, marts)
+    return marts.agg

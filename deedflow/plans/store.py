@@ -1,7 +1,7 @@
 """Atomic publishing of tables by version folders and an append-only commit log.
 
 A table is published by writing its rows into a new version folder and only
-then appending one commit record that names that folder.  Readers resolve a
+then adding a commit record that names that folder.  Readers resolve a
 table through its latest commit, so a half-written version (a job that died
 part-way) is never visible, and a rerun simply writes and commits a newer
 version.  Nothing is ever overwritten in place; old versions stay until an
@@ -10,11 +10,10 @@ operator removes them.
 Layout under the warehouse root::
 
     <root>/<layer>/<name>/<version>/...              table data (Parquet)
-    <root>/_commit_log/layer=<layer>/name=<name>/    JSON commit records
+    <root>/_commits/                                 one JSON file per commit
 
-Commit records are partitioned by table, so finding a table's current
-version reads only that table's records, however many tables the warehouse
-holds.
+All records of a commit lie in one file, so tables committed together become
+visible together or not at all.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +51,7 @@ class TableStore:
 
     @property
     def commit_path(self) -> str:
-        return f"{self.root}/_commit_log"
+        return f"{self.root}/_commits"
 
     def new_version_path(self, layer: str, name: str, version: str | None = None) -> tuple[str, str]:
         version = version or f"v{_dt.datetime.now(_dt.UTC).strftime('%Y%m%dT%H%M%S')}-{run_id()[:12]}"
@@ -82,16 +82,15 @@ class TableStore:
         return path, version, int(observation.get["rows"])
 
     def commit(self, records: Sequence[tuple], source: str | None = None) -> None:
-        """Append commit records (layer, name, kind, path, version, rows[, source]) in one job.
+        """Add commit records (layer, name, kind, path, version, rows[, source]), all or none of them.
 
         ``source`` (or a seventh field per record) names what the version was
-        built from, e.g. the delivered file of a raw table.  All records of
-        one call are written by a single job.
+        built from, e.g. the delivered file of a raw table.
         """
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
         rows = [(*r[:6], now, r[6] if len(r) > 6 else source) for r in records]
         df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").partitionBy("layer", "name").json(self.commit_path)
+        df.coalesce(1).write.mode("append").json(self.commit_path)
 
     def publish(
         self,
@@ -108,26 +107,19 @@ class TableStore:
         self.commit([(layer, name, kind, path, version, rows)])
         return path, rows
 
-    def _read_log(self, path: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).json(path)
-        except Exception as exc:  # nothing committed there yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
     def log(self, layer: str | None = None, name: str | None = None) -> DataFrame:
         """Commit records, all or those of one table; empty before the first commit."""
-        if layer is not None and name is not None:
-            own = T.StructType([f for f in COMMIT_SCHEMA.fields if f.name not in ("layer", "name")])
-            found = self._read_log(f"{self.commit_path}/layer={layer}/name={name}", own)
-            if found is not None:
-                return found.select(F.lit(layer).alias("layer"), F.lit(name).alias("name"), *own.fieldNames())
-        else:
-            found = self._read_log(self.commit_path, COMMIT_SCHEMA)
-            if found is not None:
-                return found.select(*COMMIT_SCHEMA.fieldNames())
-        return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        try:
+            found = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            found = self.spark.createDataFrame([], COMMIT_SCHEMA)
+        if layer is not None:
+            found = found.where(F.col("layer") == layer)
+        if name is not None:
+            found = found.where(F.col("name") == name)
+        return found
 
     def commits(self) -> DataFrame:
         """Latest commit per (layer, name); empty before the first commit."""

@@ -59,14 +59,6 @@ STAGED_COLUMNS: list[str] = [c for c in RAW_COLUMNS if c not in DROPPED_RAW_COLU
     "loaded_at",
 ]
 
-# Period tag of each loaded yearly file.
-PERIOD_OF_FILE: dict[str, str] = {
-    "valeurs-2020-s2.txt": "2020_S2",
-    "valeurs-2021.txt": "2021",
-    "valeurs-2022.txt": "2022",
-    "valeurs-2023.txt": "2023",
-}
-
 # First and last day of each period, used to spot late rows.
 PERIOD_BOUNDS: dict[str, tuple[str, str]] = {
     "2020_S2": ("2020-07-01", "2020-12-31"),

@@ -9,11 +9,15 @@ Line numbers are exact and file-based: each line is ordered by its file, the
 byte offset of the split it was read from and its position within that split,
 numbered globally with the range-partitioned numbering, and then made
 relative to the first line of its file.
+
+The listing comes from the file system, so it also names files without any
+line and files that Spark's readers hide (names starting with ``_`` or ``.``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.numbering import number_rows
@@ -21,12 +25,35 @@ from deedflow.operators.numbering import number_rows
 LISTING_COLUMNS = ["path", "folder", "file_name", "modified_at", "header_text"]
 
 
-def _relative(path_col: F.Column, root: str) -> F.Column:
-    prefix = root.rstrip("/") + "/"
-    plain = F.regexp_replace(path_col, r"^file:(//)?", "")
-    return F.when(plain.startswith(prefix), plain.substr(F.lit(len(prefix) + 1), F.length(plain))).otherwise(
-        F.when(path_col.startswith(prefix), path_col.substr(F.lit(len(prefix) + 1), F.length(path_col)))
-    )
+def _root_address(spark: SparkSession, folder: str) -> tuple[str, JavaObject, JavaObject]:
+    """The folder's full address with a closing slash, its path and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(path).getPath().toString().rstrip("/") + "/", path, system
+
+
+def _relative(address: Column, root: str) -> Column:
+    """A file's path below ``root``, from the encoded address that Spark gives."""
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(decoded, "^file:/+", "file:/")
+    return plain.substr(F.lit(len(root) + 1), F.length(plain))
+
+
+def is_hidden(name: Column) -> Column:
+    """True for file names that Spark's readers pass over."""
+    return name.startswith("_") | name.startswith(".")
+
+
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """One row per file under ``folder``: its path relative to it, and its modification time."""
+    root, path, system = _root_address(spark, folder)
+    found = system.listFiles(path, recursive)
+    rows = []
+    while found.hasNext():  # one entry per delivered file
+        file = found.next()
+        rows.append((file.getPath().toString().removeprefix(root), file.getModificationTime()))
+    files = spark.createDataFrame(rows, "path string, modified long")
+    return files.select("path", F.timestamp_millis("modified").alias("modified_at"))
 
 
 def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -44,7 +71,6 @@ def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True
         F.col("value").alias("text"),
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
         # Position within the split: rows of a split are read in file order.
         F.monotonically_increasing_id().alias("__in_split"),
     )
@@ -52,17 +78,14 @@ def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True
     keyed = raw.select("__file", "__block", "__in_split")
     positions = number_rows(keyed, order, "__position")
     starts = positions.groupBy("__file").agg(F.min("__position").alias("__first"))
-    numbered = raw.join(positions, ["__file", "__block", "__in_split"]).join(starts, "__file")
+    numbered = raw.join(positions, ["__file", "__block", "__in_split"]).join(F.broadcast(starts), "__file")  # a start per file
     lines = numbered.select(
-        _relative(F.col("__file"), root).alias("path"),
+        _relative(F.col("__file"), _root_address(spark, root)[0]).alias("path"),
         (F.col("__position") - F.col("__first") + F.lit(1)).alias("line_no"),
         "text",
-        "modified_at",
-    )
-    files = lines.groupBy("path").agg(
-        F.max("modified_at").alias("modified_at"),
-        F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("header_text"),
     )
+    headers = lines.where(F.col("line_no") == 1).select("path", F.col("text").alias("header_text"))
+    files = list_files(spark, root, recursive).join(headers, "path", "left")
     name = F.element_at(F.split(F.col("path"), "/"), -1)
     listing = files.select(
         "path",
@@ -71,4 +94,4 @@ def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True
         "modified_at",
         "header_text",
     )
-    return lines.drop("modified_at"), listing
+    return lines, listing

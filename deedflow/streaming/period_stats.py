@@ -11,8 +11,8 @@ The stream's rows are text lines of delivered files.  Each micro-batch:
 4. recomputes the aggregate for the groups those ids left or entered, and
    swaps those groups into the aggregate.
 
-Work per batch is proportional to the touched ids and groups, not to the
-whole fact.  Every table a batch writes is a version named after the batch
+Only the touched ids and groups are recomputed, but finding them reads the key
+columns of the whole base, so arrivals are best taken in large batches.  Every table a batch writes is a version named after the batch
 and committed once, so a batch replayed after a restart changes nothing.
 """
 

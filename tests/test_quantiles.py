@@ -6,7 +6,6 @@ import random
 from decimal import Decimal
 
 import numpy as np
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -21,9 +20,7 @@ def _expected(values, q):
     return float(values[lo]) + (float(values[hi]) - float(values[lo])) * (pos - lo)
 
 
-@pytest.mark.parametrize("max_group_values", [0, 1_000])
-def test_quantiles_match_brute_force(spark, max_group_values):
-    """Both the range-partitioned search (limit 0) and the checked single aggregation."""
+def test_quantiles_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
     # One hot group holding most rows, small groups, a null key, ties and null values.
@@ -32,10 +29,11 @@ def test_quantiles_match_brute_force(spark, max_group_values):
     for g in range(40):
         for _ in range(rng.randint(1, 9)):
             rows.append((f"g{g}", Decimal(rng.randint(1, 50)) / Decimal(7)))
+    rows += [("signs", Decimal(v)) for v in (-900, -3, "-0.5", 0, "0.000001", 2, 70_000)]
     rows += [(None, Decimal(5)), (None, Decimal(8)), ("nulls", None)]
     df = spark.createDataFrame(rows, "k string, v decimal(20,6)")
     probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    found = exact_quantiles(df, ["k"], {"v": F.col("v")}, probs, partitions=16, max_group_values=max_group_values)
+    found = exact_quantiles(df, ["k"], {"v": F.col("v")}, probs)
     got = {r["k"]: r for r in found.collect()}
     groups = {}
     for k, v in rows:
@@ -48,17 +46,23 @@ def test_quantiles_match_brute_force(spark, max_group_values):
             assert abs(float(got[k][f"v_p{int(round(q * 100))}"]) - _expected(values, q)) < 1e-5, (k, q)
 
 
-@pytest.mark.parametrize("max_group_values", [0, 1_000])
-def test_even_median_is_mean_of_middle_values(spark, max_group_values):
+def test_even_median_is_mean_of_middle_values(spark):
     df = spark.createDataFrame(
         [(k, Decimal(v)) for k, v in [("a", "2"), ("a", "3"), ("b", "2"), ("b", "3"), ("b", "10"), ("c", "1000.000001"), ("c", "1000.999999")]],
         "k string, v decimal(20,6)",
     )
-    found = exact_quantiles(df, ["k"], {"v": F.col("v")}, [0.5], max_group_values=max_group_values)
+    found = exact_quantiles(df, ["k"], {"v": F.col("v")}, [0.5])
     got = {r["k"]: r["v_p50"] for r in found.collect()}
     assert got == {"a": Decimal("2.5"), "b": Decimal("3"), "c": Decimal("1000.5")}
 
 
+def test_close_values_of_one_band_are_told_apart(spark):
+    rows = [(Decimal(1_000_000) + Decimal(i) / 1000,) for i in range(1001)]
+    df = spark.createDataFrame(rows, "v decimal(20,6)").repartition(7)
+    row = exact_quantiles(df, [], {"v": F.col("v")}, [0.1, 0.5]).first()
+    assert (row["v_p10"], row["v_p50"]) == (Decimal("1000000.1"), Decimal("1000000.5"))
+
+
 def test_global_quantile_of_empty_input_is_one_null_row(spark):
     df = spark.createDataFrame([], "v decimal(10,2)")
     rows = exact_quantiles(df, [], {"v": F.col("v")}, [0.5]).collect()
