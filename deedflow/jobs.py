@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.operators import accounting as A
+from deedflow.operators import deeds as DS
 from deedflow.operators import marts as M
 from deedflow.operators import profiling as P
 from deedflow.operators import quality as Q
@@ -207,6 +209,24 @@ def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.publish_layers(spark, mutation_lines(spark, tables_dir))
 
 
+def describe_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the layers and describe every column that SQL users find there."""
+    return RF.describe_layers(spark, publish_layers(spark, tables_dir))
+
+
+def account_for_landing_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every file in the landing folder and of every line in it."""
+    return A.account_for_landing_folder(
+        mutation_lines(spark, tables_dir), raw_text(spark, tables_dir), landing_files(spark, tables_dir)
+    )
+
+
+def deed_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the residential sales fact with one row per deed."""
+    path, _ = TableStore(spark).publish(DS.deed_sales_fact(mutation_lines(spark, tables_dir)), "marts", "fct_deed_sales")
+    return spark.read.parquet(path)
+
+
 # -- checks -------------------------------------------------------------------
 
 

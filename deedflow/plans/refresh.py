@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions.parsing import is_missing
 from deedflow.operators.marts import build_fact, commune_year_stats
 from deedflow.operators.quality import quality_suite
 from deedflow.operators.staging import staged_with_lineage
 from deedflow.plans.load import load_raw_files
 from deedflow.plans.store import TableStore
-from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
+from deedflow.schemas import FACT_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from deedflow.sources.delimited import parse_delimited_lines
 from deedflow.sources.landing import route_files_to_tables
 
@@ -104,7 +105,7 @@ def publish_layers(spark: SparkSession, lines: DataFrame, root: str | None = Non
     """
     store = TableStore(spark, root)
     raw = raw_tables_from_lines(lines)
-    raw_path, version, _ = store.write(raw.drop("source_name"), "raw", "_batch", ["table_name"])
+    raw_path, version, _ = store.write(raw.select("table_name", *RAW_COLUMNS), "raw", "_batch", ["table_name"])
     counts = raw.groupBy("table_name", "source_name").count().collect()  # one row per loaded file
     store.commit(
         [
@@ -133,6 +134,24 @@ def register_layers(spark: SparkSession, root: str | None = None) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{name}` AS SELECT {chosen} FROM parquet.`{record['path']}`")
 
 
+def describe_layers(spark: SparkSession, published: DataFrame) -> DataFrame:
+    """Data dictionary of ``published`` objects (see ``publish_layers``): a row per column, with its type and filling."""
+    described = []
+    for r in published.collect():  # one row per table
+        table = spark.table(f"{r['layer']}.`{r['object_name']}`")
+        filled = [
+            F.count_if(~is_missing(name) if kind == "string" else F.col(name).isNotNull()).alias(name)
+            for name, kind in table.dtypes
+        ]
+        counts = table.agg(F.count(F.lit(1)).alias("__rows"), *filled).first()
+        described += [
+            (r["layer"], r["object_name"], name.lower(), kind, counts["__rows"], counts[name]) for name, kind in table.dtypes
+        ]
+    return spark.createDataFrame(
+        described, "layer string, object_name string, column_name string, data_type string, row_count long, filled long"
+    )
+
+
 NEW_PERIOD_FILE = "valeurs-2024-s1.txt"
 
 

@@ -85,9 +85,6 @@ def test_approximations_stay_within_bounds(spark, small):
     approx = {r["annee"]: r for r in M.location_year_stats_approx(fact, ["annee"]).collect()}
     exact = {r["annee"]: r for r in M.location_year_stats(fact, ["annee"]).collect()}
     assert set(approx) == set(exact)
-    values = {
-        r["annee"]: sorted(float(v[0]) for v in []) for r in exact.values()
-    }
     priced = fact.where("has_prix = 1")
     for year in exact:
         prices = sorted(float(r[0]) for r in priced.where(F.col("annee") == year).select("valeur_fonciere").collect())
@@ -101,7 +98,6 @@ def test_approximations_stay_within_bounds(spark, small):
     truth = fact.groupBy("annee").agg(F.count_distinct("commune").alias("names")).collect()
     for r in truth:
         assert abs(distinct[r["annee"]]["names_estimate"] - r["names"]) <= 0.05 * r["names"]
-    assert values is not None
 
 
 def test_refresh_twice_gives_identical_marts(spark, small, warehouse):
