@@ -5,13 +5,18 @@ clear blocks: by the part of the page that they stand in, where its markup says
 so, and elsewhere by stop-word density, length and link density.  The second
 pass lets the short, ambiguous blocks take the label of the nearest decided
 neighbours.
+
+Names can mislead: where no article is marked, an element that holds most of the
+page's text isn't left out for its name, and the two passes judge what is in it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import sys
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,8 +77,8 @@ class Block:
         return len(text) >= LONG or sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
 
 
-def _part(tag: str, attributes: str, outer: tuple[bool | None, bool]) -> tuple[bool | None, bool]:
-    """(part, among comments) inside an element, given those around it."""
+def _part(tag: str, attributes: str, outer: tuple[bool | None, bool], by_name: bool = True) -> tuple[bool | None, bool]:
+    """(part, among comments) inside an element, given those around it; ``by_name`` lets its names and purpose rule it out."""
     part, comments = outer
     names, hidden = set(), False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -81,12 +86,14 @@ def _part(tag: str, attributes: str, outer: tuple[bool | None, bool]) -> tuple[b
         if name.lower() in ("class", "id", "role"):
             names.update(re.split(r"[^a-z0-9]+", value))
         hidden |= name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", "")
-    if comments or names & COMMENT_WORDS:
+    if comments or tag not in ("html", "body") and by_name and names & COMMENT_WORDS:
         return False, True
     if hidden or tag in ASIDE_TAGS:
         return False, False
     if tag in CONTENT_TAGS:
         return True, False
+    if not by_name:
+        return part, False
     if tag not in ("html", "body") and names & ASIDE_WORDS:
         return False, False
     if tag == "form" or tag == "header" and part is not True:
@@ -94,8 +101,10 @@ def _part(tag: str, attributes: str, outer: tuple[bool | None, bool]) -> tuple[b
     return part, False
 
 
-def _blocks(page: str) -> list[Block]:
-    open_tags: list[tuple[str, tuple[bool | None, bool]]] = [("", (None, False))]
+def _blocks(page: str, misnamed: frozenset[int] = frozenset()) -> tuple[list[Block], list[list[int]]]:
+    """The page's blocks, and ``[place, first block, end]`` of every element ruled out by name, save those at ``misnamed``."""
+    open_tags: list[tuple[str, tuple[bool | None, bool], list[int]]] = [("", (None, False), [])]
+    named: list[list[int]] = []
     blocks, links, at = [Block(None)], 0, 0
 
     def read(text: str) -> None:
@@ -103,6 +112,12 @@ def _blocks(page: str) -> list[Block]:
             blocks[-1].pieces.append(html.unescape(text) if "&" in text else text)
             blocks[-1].linked += len(text.strip()) * bool(links)
 
+    def close() -> str:
+        tag, _, element = open_tags.pop()
+        if element:
+            element[2] = len(blocks)
+        return tag
+
     for found in MARKUP.finditer(page):
         read(page[at : found.start()])
         at = found.end()
@@ -117,20 +132,35 @@ def _blocks(page: str) -> list[Block]:
             continue
         if not closing:
             if tag == "p" and open_tags[-1][0] == "p":
-                open_tags.pop()  # a paragraph ends where the next one begins
-            open_tags.append((tag, _part(tag, attributes, open_tags[-1][1])))
-        elif any(tag == t for t, _ in open_tags):
-            while open_tags.pop()[0] != tag:
+                close()  # a paragraph ends where the next one begins
+            inside, element = _part(tag, attributes, open_tags[-1][1], found.start() not in misnamed), []
+            if inside[0] is False and _part(tag, attributes, (None, False), False)[0] is None and _part(tag, attributes, (None, False))[0] is False:
+                element = [found.start(), len(blocks), sys.maxsize]
+                named.append(element)
+            open_tags.append((tag, inside, element))
+        elif any(tag == t for t, *_ in open_tags):
+            while close() != tag:
                 pass
         links = 0
         blocks.append(Block(open_tags[-1][1][0]))
     read(page[at:])
-    return blocks
+    return blocks, named
+
+
+def _texts(blocks: list[Block]) -> list[tuple[Block, str]]:
+    return [(b, " ".join("".join(b.pieces).split())) for b in blocks]
 
 
 def main_text(page: str | None) -> str:
     """The page's main text, a line per block, white space within a block made one space; empty if there is none."""
-    found = [(b, text) for b in _blocks(page or "") if (text := " ".join("".join(b.pieces).split()))]
+    blocks, named = _blocks(page or "")
+    texts = _texts(blocks)
+    if named and not any(b.part and text for b, text in texts):
+        before = [0, *accumulate(len(text) for _, text in texts)]
+        held = {place: before[min(end, len(texts))] - before[first] for place, first, end in named}
+        if misnamed := frozenset(place for place, size in held.items() if 2 * size > before[-1]):
+            texts = _texts(_blocks(page, misnamed)[0])
+    found = [(b, text) for b, text in texts if text]
     labels = [b.label(text) for b, text in found]
     decided = [i for i, label in enumerate(labels) if label is not None]
     before, at = None, 0

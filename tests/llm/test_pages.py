@@ -23,6 +23,13 @@ def test_unmarked_page_takes_two_passes():
     assert main_text(page) == f"Title\n{PROSE}\nIndeed.\n{PROSE}"
 
 
+def test_names_on_wrappers_do_not_drop_the_page():
+    inner = f'<div class="ad">Buy now!</div><p>{PROSE}</p><p>Indeed.</p><p>{PROSE}</p>'
+    for tag, names in (("div", 'class="content with-sidebar"'), ("form", ""), ("div", 'id="discussion"'), ("section", 'class="widget"')):
+        page = f'<body class="comments-open"><nav>Home</nav><{tag} {names}><div class="no-banner">{inner}</div></{tag}><footer>2020</footer></body>'
+        assert main_text(page) == f"{PROSE}\nIndeed.\n{PROSE}", names
+
+
 def test_odd_pages(spark):
     long_page = f"<p>{PROSE}</p>" * 20_000
     rows = [(1, None, "x"), (2, "", "x"), (3, "<", "x"), (4, "<div " * 3000, "x"), (5, long_page, "x"), (5, long_page, "x"), (6, "<!-- <p>", None)]
