@@ -11,6 +11,7 @@ from deedflow.llm.language import fit, identify_language
 from deedflow.llm.packing import pack
 from deedflow.llm.pages import extract_text
 from deedflow.llm.passages import repeated_passages
+from deedflow.llm.periodic import periodic_runs
 from deedflow.llm.quality import clean_lines
 from deedflow.llm.secret_scan import example_findings, scan, train
 from deedflow.llm.simhash import near_duplicate_groups
@@ -92,3 +93,23 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = scan(read_table(spark, tables_dir, "documents"), train(example_findings(spark)))
     shown = F.when(F.col("is_secret"), F.sha2("candidate", 256)).otherwise(F.col("candidate"))
     return found.select("doc_id", "number", F.length("candidate").alias("length"), shown.alias("finding"), "probability", "is_secret")
+
+
+def digest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest run by periods, and digests of all runs and of the collapsed text."""
+    found = periodic_runs(docs)
+    # Equal quotients give equal doubles, and different ones stay apart while length times period is below 2^52.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length")))
+    best = found.withColumn("best", F.array_max(ranked))
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
