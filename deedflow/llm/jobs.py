@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.llm.alignment import weigh_links
 from deedflow.llm.chat import canonical_turns, format_chat, loss_text, read_turns
 from deedflow.llm.contamination import find_contamination
 from deedflow.llm.language import fit, identify_language
@@ -14,6 +15,7 @@ from deedflow.llm.passages import repeated_passages
 from deedflow.llm.periodic import periodic_runs
 from deedflow.llm.quality import clean_lines
 from deedflow.llm.secret_scan import example_findings, scan, train
+from deedflow.llm.sharding import shard_documents
 from deedflow.llm.simhash import near_duplicate_groups
 from deedflow.sources.tables import read_table
 
@@ -95,6 +97,18 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "number", F.length("candidate").alias("length"), shown.alias("finding"), "probability", "is_secret")
 
 
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, weighed by the whole corpus."""
+    return weigh_links(read_table(spark, tables_dir, "documents"))
+
+
+def deal_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard, out of 24 of near equal bytes, and its slot there."""
+    places = shard_documents(read_table(spark, tables_dir, "documents"), shards=24)
+    law, regrown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return places.select("doc_id", "size", "text_crc32", law, "shard", "slot", regrown)
+
+
 def digest_periodic_runs(docs: DataFrame) -> DataFrame:
     """Every document's number of periodic runs, its longest run by periods, and digests of all runs and of the collapsed text."""
     found = periodic_runs(docs)
