@@ -18,7 +18,7 @@ from deedflow.session import materialize
 
 LEAST_LENGTH = 6  # words in a run
 LEAST_PERIODS = 4  # times that its period fits into a run
-AT_ONCE = 500  # documents that leave a task in one batch
+AT_ONCE = 200  # documents searched together
 FRAGMENTS = "array<struct<period: long, first: long, last: long>>"
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
@@ -63,50 +63,69 @@ def solve_tile(codes: list[int], boundary: int, octave: int) -> list[tuple[int,
             continue
         # Reversed, the words before boundary + period begin where `ahead` has that many left.
         behind = turned[len(back) + 1 + min(2 * octave, len(ahead)) - period]
-        found.append((period, boundary - min(behind, len(back)), boundary + min(z[period], 3 * octave)))
+        first, last = boundary - min(behind, len(back)), boundary + min(z[period], 3 * octave)
+        if last - first >= 3 * octave:  # every tile of a run sees as much of it
+            found.append((period, first, last))
     return found
 
 
-def find_fragments(codes: np.ndarray) -> list[tuple[int, int, int]]:
-    """Fragments of every run in a document whose words are given as numbers, tile by tile.
+def alive_tiles(hashes: np.ndarray, octave: int) -> np.ndarray:
+    """Boundaries, two octaves apart, from which a block of ``octave`` words recurs one period later."""
+    starts = np.arange(0, len(hashes) - octave, 2 * octave)
+    alive = np.zeros(len(starts), bool)
+    whole = int(np.searchsorted(starts, len(hashes) - 2 * octave, "right"))
+    if whole:  # tiles that have every period of the octave ahead
+        later = np.lib.stride_tricks.sliding_window_view(hashes[octave:], octave)[:: 2 * octave][:whole]
+        alive[:whole] = (later == hashes[starts[:whole], None]).any(1)
+    for i in range(whole, len(starts)):
+        alive[i] = (hashes[starts[i] + octave :] == hashes[starts[i]]).any()
+    return starts[alive]
 
-    Boundaries lie two octaves apart, so every run holds one that is followed
-    by an octave of words repeated one period later.  Hashes of blocks, whose
-    length doubles with the octave, pick the tiles where that can be so.
+
+def find_fragments(codes: np.ndarray, longest: int) -> list[tuple[int, int, int]]:
+    """Fragments of every run among words given as numbers, tile by tile; no run is longer than ``longest`` words.
+
+    Every run holds a boundary that is followed by an octave of words repeated
+    one period later.  Hashes of blocks, whose length doubles with the octave,
+    pick the tiles where that can be so.
     """
     found = []
     numbers: list[int] = codes.tolist()
     hashes = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
     octave = 1
-    while len(codes) >= max(LEAST_LENGTH, LEAST_PERIODS * octave):
-        starts = np.arange(0, len(hashes) - octave, 2 * octave)
-        alive = np.zeros(len(starts), bool)
-        whole = int(np.searchsorted(starts, len(hashes) - 2 * octave, "right"))
-        if whole:  # tiles that have every period of the octave ahead
-            later = np.lib.stride_tricks.sliding_window_view(hashes[octave:], octave)[starts[:whole]]
-            alive[:whole] = (later == hashes[starts[:whole], None]).any(1)
-        for i in range(whole, len(starts)):
-            alive[i] = (hashes[starts[i] + octave :] == hashes[starts[i]]).any()
-        for boundary in starts[alive].tolist():
+    while longest >= max(LEAST_LENGTH, LEAST_PERIODS * octave):
+        for boundary in alive_tiles(hashes, octave).tolist():
             found += solve_tile(numbers, boundary, octave)
-        if len(hashes) <= octave:
-            break
         mixed = hashes[:-octave] * np.uint64(0xBF58476D1CE4E5B9) + hashes[octave:]
         hashes = mixed ^ (mixed >> np.uint64(29))
         octave *= 2
     return found
 
 
+def fragments_of(texts: list[str | None]) -> list[list[dict]]:
+    """Each text's fragments.  The texts are searched end to end; a number of its own between two of them stops every run."""
+    seen: dict[bytes, int] = {}
+    codes: list[int] = []
+    starts = []
+    for i, text in enumerate(texts):
+        starts.append(len(codes))
+        codes += [seen.setdefault(w, len(seen)) for w in words_of(text)]
+        codes.append(-2 - i)
+    found: list[list[dict]] = [[] for _ in texts]
+    if codes:
+        fragments = find_fragments(np.array(codes, np.int64), int(np.diff([*starts, len(codes)]).max()))
+        owners = np.searchsorted(starts, [first for _, first, _ in fragments], "right") - 1
+        for (period, first, last), i in zip(fragments, owners.tolist(), strict=True):
+            found[i].append({"period": period, "first": first - starts[i], "last": last - starts[i]})
+    return found
+
+
 def _scan(batches):
     """Adds each document's fragments."""
+    kind = pa.list_(pa.struct([("period", pa.int64()), ("first", pa.int64()), ("last", pa.int64())]))
     for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
-        fragments = []
-        for text in batch["text"]:
-            seen: dict[bytes, int] = {}
-            codes = np.array([seen.setdefault(w, len(seen)) for w in words_of(text.as_py())], np.int64)
-            fragments.append([dict(zip(("period", "first", "last"), f, strict=True)) for f in find_fragments(codes)])
-        kind = pa.list_(pa.struct([("period", pa.int64()), ("first", pa.int64()), ("last", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(fragments, kind)], ["doc_id", "text", "fragments"])
+        fragments = pa.array(fragments_of(batch["text"].to_pylist()), kind)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], fragments], ["doc_id", "text", "fragments"])
 
 
 def stitch(fragments: DataFrame, keys: list[str]) -> DataFrame:
