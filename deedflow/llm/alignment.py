@@ -12,7 +12,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -50,23 +50,66 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECES))
         self.bytes_a = [self.first.decode_single_token_bytes(i) for i in range(self.first.n_vocab)]
         self.bytes_b = [piece_bytes(self.second, i) for i in range(self.second.vocab_size())]
-        self.sizes_a = np.array([len(b) for b in self.bytes_a])
-        self.sizes_b = np.array([len(b) for b in self.bytes_b])
+        self.sizes_a, self.sizes_b = (np.array([len(b) for b in spelled]) for spelled in (self.bytes_a, self.bytes_b))
+        # Each id as it stands inside a group, and as the last of its list there.
+        self.spelled_a = [f"{i}{mark}" for i in range(len(self.bytes_a)) for mark in ",|"]
+        self.spelled = self.spelled_a + [f"{i}{mark}" for i in range(len(self.bytes_b)) for mark in ",;"]
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Both id lists of each text behind one space; none where either list spells another text."""
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both id lists of each text behind one space; none where they spell another text."""
         for text, b in zip(texts, self.second.encode([t or "" for t in texts], num_threads=1), strict=True):
             spaced = " " + (text or "")
             a = self.first.encode_ordinary(spaced) if text else []
-            whole = spaced.encode()
-            same = b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
-            yield (a, b) if same else ([], [])
-
-    def slices(self, a: list[int], b: list[int]) -> tuple[list[int], list[int], list[tuple[int, int]]]:
-        """Ends of both lists' tokens in bytes, and per group the index behind its last token in each list."""
-        ends_a, ends_b = np.cumsum(self.sizes_a[a]).tolist(), np.cumsum(self.sizes_b[b]).tolist()
-        index_a, index_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
-        return ends_a, ends_b, [(index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys())]
+            # The first vocabulary has every byte, so only the second can spell another text.
+            same = b"".join(map(self.bytes_b.__getitem__, b)) == spaced.encode()
+            yield (np.array(a, np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per group, the index behind its last token in each list."""
+        index_a = dict(zip(np.cumsum(self.sizes_a[a]).tolist(), range(1, len(a) + 1), strict=True))
+        index_b = dict(zip(np.cumsum(self.sizes_b[b]).tolist(), range(1, len(b) + 1), strict=True))
+        common = sorted(index_a.keys() & index_b.keys())
+        behind = lambda index: np.fromiter(map(index.__getitem__, common), np.int64, len(common))
+        return behind(index_a), behind(index_b)
+
+    def spell(self, a: np.ndarray, b: np.ndarray, ends: tuple[np.ndarray, np.ndarray]) -> str:
+        """Groups as ``a1,a2|b1;a3|b2``."""
+        (end_a, end_b), starts_b = ends, np.append(0, ends[1][:-1])
+        marks_a, marks_b = 2 * a, 2 * b + len(self.spelled_a)
+        marks_a[end_a - 1] += 1
+        marks_b[end_b - 1] += 1
+        # A token stands behind those before it in its own list and the other list's groups so far.
+        text = np.empty(len(a) + len(b), np.int64)
+        text[np.arange(len(a)) + np.repeat(starts_b, np.diff(end_a, prepend=0))] = marks_a
+        text[np.arange(len(b)) + np.repeat(end_a, np.diff(end_b, prepend=0))] = marks_b
+        return "".join(map(self.spelled.__getitem__, text.tolist()))[:-1]
+
+    def links(self, a: np.ndarray, b: np.ndarray, ends: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """All links, group by group: a pair for each two tokens that share bytes."""
+        (end_a, end_b), n_a, n_b = ends, np.diff(ends[0], prepend=0), np.diff(ends[1], prepend=0)
+        several = (n_a > 1) & (n_b > 1)
+        # A single token is linked to every token of the other side.
+        sizes = np.where(several, 0, np.maximum(n_a, n_b))
+        step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = lambda end, n: np.repeat(end - n, sizes) + np.where(np.repeat(n, sizes) > 1, step, 0)
+        found = a[place(end_a, n_a)] << 32 | b[place(end_b, n_b)]
+        rest: list[int] = []
+        for i, i_end, j, j_end in np.stack([end_a - n_a, end_a, end_b - n_b, end_b], 1)[several].tolist():
+            rest += self.expand(a[i:i_end].tolist(), b[j:j_end].tolist())
+        return np.concatenate([found, np.array(rest, np.int64)])
+
+    def expand(self, a: list[int], b: list[int]) -> list[int]:
+        """Links of one group with several tokens on both sides, in the order of the text."""
+        ends_a, ends_b = list(accumulate(len(self.bytes_a[x]) for x in a)), list(accumulate(len(self.bytes_b[y]) for y in b))
+        i = j = 0
+        found = [a[0] << 32 | b[0]]
+        while i + 1 < len(a) or j + 1 < len(b):  # inside a group no two ends are equal
+            if ends_a[i] < ends_b[j]:
+                i += 1
+            else:
+                j += 1
+            found.append(a[i] << 32 | b[j])
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -74,41 +117,6 @@ def aligner(tokenizer_dir: str) -> Aligner:
     return Aligner(tokenizer_dir)
 
 
-def expand(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> list[int]:
-    """Links of one group: a pair for each two tokens that share bytes."""
-    if len(a) == 1:
-        return [a[0] << 32 | y for y in b]
-    if len(b) == 1:
-        return [x << 32 | b[0] for x in a]
-    i = j = 0
-    links = [a[0] << 32 | b[0]]
-    while i + 1 < len(a) or j + 1 < len(b):  # inside a group no two ends are equal
-        if ends_a[i] < ends_b[j]:
-            i += 1
-        else:
-            j += 1
-        links.append(a[i] << 32 | b[j])
-    return links
-
-
-def link(tool: Aligner, a: list[int], b: list[int]) -> tuple[str, int, list[int]]:
-    """A text's groups spelled as ``a1,a2|b1;a3|b2``, their number, and all links."""
-    ends_a, ends_b, cuts = tool.slices(a, b)
-    spelled, links = [], []
-    i = j = 0
-    for i_end, j_end in cuts:
-        if i_end - i == 1 == j_end - j:
-            x, y = a[i], b[j]
-            spelled.append(f"{x}|{y}")
-            links.append(x << 32 | y)
-        else:
-            group_a, group_b = a[i:i_end], b[j:j_end]
-            spelled.append(",".join(map(str, group_a)) + "|" + ",".join(map(str, group_b)))
-            links += expand(group_a, group_b, ends_a[i:i_end], ends_b[j:j_end])
-        i, j = i_end, j_end
-    return ";".join(spelled), len(cuts), links
-
-
 def _narrow(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
@@ -129,17 +137,17 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str
         for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             groups = []
             for a, b in tool.encode(batch["text"].to_pylist()):
-                cuts = [(0, 0), *tool.slices(a, b)[2]]
+                cuts = [(0, 0), *zip(*(ends.tolist() for ends in tool.cuts(a, b)), strict=True)]
                 groups.append([{"a": a[i:k], "b": b[j:m]} for (i, j), (k, m) in zip(cuts, cuts[1:])])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(groups, kind)], ["doc_id", "groups"])
 
     return _narrow(docs, doc_id, text).mapInArrow(align, "doc_id long, groups array<struct<a: array<int>, b: array<int>>>")
 
 
-def _block(number: int, rows: list[tuple], links: list[list[int]]) -> pa.RecordBatch:
-    """Coded documents of one block; its distinct pairs stand in the first row, and links are indexes into them."""
-    pairs, places, uses = np.unique(np.array([x for doc in links for x in doc], np.int64), return_inverse=True, return_counts=True)
+def _block(number: int, rows: list[tuple], links: list[np.ndarray]) -> pa.RecordBatch:
+    """Coded documents of one block; its distinct pairs stand in the first row, and links are places among them."""
     offsets = np.cumsum([0, *map(len, links)])
+    pairs, places, uses = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
     first = lambda values: pa.array([values, *[None] * (len(rows) - 1)], pa.list_(pa.int64()))
     doc_id, n_a, n_b, n_groups, digest = zip(*rows, strict=True)
     columns = {
@@ -190,11 +198,11 @@ def weigh_links(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str =
         rows, links, held = [], [], 0
         for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             for doc, (a, b) in zip(batch["doc_id"].to_pylist(), tool.encode(batch["text"].to_pylist()), strict=True):
-                spelled, groups, pairs = link(tool, a, b)
-                digest = hashlib.sha256(spelled.encode()).hexdigest() if a else ""
-                rows.append((doc, len(a), len(b), groups, digest))
-                links.append(pairs)
-                held += len(pairs)
+                ends = tool.cuts(a, b)
+                digest = hashlib.sha256(tool.spell(a, b, ends).encode()).hexdigest() if len(a) else ""
+                rows.append((doc, len(a), len(b), len(ends[0]), digest))
+                links.append(tool.links(a, b, ends))
+                held += len(links[-1])
                 if held >= LINKS_PER_BLOCK:
                     yield _block(next(numbers), rows, links)
                     rows, links, held = [], [], 0
