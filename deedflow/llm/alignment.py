@@ -12,9 +12,10 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import count, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -51,9 +52,9 @@ class Aligner:
         self.bytes_a = [self.first.decode_single_token_bytes(i) for i in range(self.first.n_vocab)]
         self.bytes_b = [piece_bytes(self.second, i) for i in range(self.second.vocab_size())]
         self.sizes_a, self.sizes_b = (np.array([len(b) for b in spelled]) for spelled in (self.bytes_a, self.bytes_b))
-        # Each id as it stands inside a group, and as the last of its list there.
-        self.spelled_a = [f"{i}{mark}" for i in range(len(self.bytes_a)) for mark in ",|"]
-        self.spelled = self.spelled_a + [f"{i}{mark}" for i in range(len(self.bytes_b)) for mark in ",;"]
+        # Each id as it stands inside a group, and as the last of its list there: rows of bytes, filled up with zeros.
+        marked = [(len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")]
+        self.spelled = np.array([f"{i}{mark}" for n, marks in marked for i in range(n) for mark in marks], "S")[:, None].view("u1")
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Both id lists of each text behind one space; none where they spell another text."""
@@ -64,52 +65,30 @@ class Aligner:
             same = b"".join(map(self.bytes_b.__getitem__, b)) == spaced.encode()
             yield (np.array(a, np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
-    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per group, the index behind its last token in each list."""
-        index_a = dict(zip(np.cumsum(self.sizes_a[a]).tolist(), range(1, len(a) + 1), strict=True))
-        index_b = dict(zip(np.cumsum(self.sizes_b[b]).tolist(), range(1, len(b) + 1), strict=True))
-        common = sorted(index_a.keys() & index_b.keys())
-        behind = lambda index: np.fromiter(map(index.__getitem__, common), np.int64, len(common))
-        return behind(index_a), behind(index_b)
-
-    def spell(self, a: np.ndarray, b: np.ndarray, ends: tuple[np.ndarray, np.ndarray]) -> str:
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per group, the index behind its last token in each list; and all links, as pairs of ids in one number."""
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        index_a = dict(zip(ends_a.tolist(), range(1, len(a) + 1), strict=True))
+        # Ends ascend, so those common to both come out sorted.
+        behind = np.fromiter(map(index_a.get, ends_b.tolist(), repeat(0)), np.int64, len(b))
+        # Inside every group, each further end of either list begins the next link: of the tokens that are not over before it.
+        over = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), np.int32)
+        over[0, ends_a] = over[1, ends_b] = 1
+        ends = np.flatnonzero(over[0] | over[1])
+        at_a, at_b = (np.cumsum(over, axis=1) - over)[:, ends]
+        return behind[behind > 0], np.flatnonzero(behind) + 1, a[at_a] << 32 | b[at_b]
+
+    def spell(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray) -> bytes:
         """Groups as ``a1,a2|b1;a3|b2``."""
-        (end_a, end_b), starts_b = ends, np.append(0, ends[1][:-1])
-        marks_a, marks_b = 2 * a, 2 * b + len(self.spelled_a)
+        marks_a, marks_b = 2 * a, 2 * (b + len(self.bytes_a))
         marks_a[end_a - 1] += 1
         marks_b[end_b - 1] += 1
         # A token stands behind those before it in its own list and the other list's groups so far.
         text = np.empty(len(a) + len(b), np.int64)
-        text[np.arange(len(a)) + np.repeat(starts_b, np.diff(end_a, prepend=0))] = marks_a
+        text[np.arange(len(a)) + np.repeat(np.append(0, end_b[:-1]), np.diff(end_a, prepend=0))] = marks_a
         text[np.arange(len(b)) + np.repeat(end_a, np.diff(end_b, prepend=0))] = marks_b
-        return "".join(map(self.spelled.__getitem__, text.tolist()))[:-1]
-
-    def links(self, a: np.ndarray, b: np.ndarray, ends: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """All links, group by group: a pair for each two tokens that share bytes."""
-        (end_a, end_b), n_a, n_b = ends, np.diff(ends[0], prepend=0), np.diff(ends[1], prepend=0)
-        several = (n_a > 1) & (n_b > 1)
-        # A single token is linked to every token of the other side.
-        sizes = np.where(several, 0, np.maximum(n_a, n_b))
-        step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        place = lambda end, n: np.repeat(end - n, sizes) + np.where(np.repeat(n, sizes) > 1, step, 0)
-        found = a[place(end_a, n_a)] << 32 | b[place(end_b, n_b)]
-        rest: list[int] = []
-        for i, i_end, j, j_end in np.stack([end_a - n_a, end_a, end_b - n_b, end_b], 1)[several].tolist():
-            rest += self.expand(a[i:i_end].tolist(), b[j:j_end].tolist())
-        return np.concatenate([found, np.array(rest, np.int64)])
-
-    def expand(self, a: list[int], b: list[int]) -> list[int]:
-        """Links of one group with several tokens on both sides, in the order of the text."""
-        ends_a, ends_b = list(accumulate(len(self.bytes_a[x]) for x in a)), list(accumulate(len(self.bytes_b[y]) for y in b))
-        i = j = 0
-        found = [a[0] << 32 | b[0]]
-        while i + 1 < len(a) or j + 1 < len(b):  # inside a group no two ends are equal
-            if ends_a[i] < ends_b[j]:
-                i += 1
-            else:
-                j += 1
-            found.append(a[i] << 32 | b[j])
-        return found
+        spelled = self.spelled[text].ravel()
+        return spelled[spelled > 0][:-1].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -137,7 +116,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str
         for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             groups = []
             for a, b in tool.encode(batch["text"].to_pylist()):
-                cuts = [(0, 0), *zip(*(ends.tolist() for ends in tool.cuts(a, b)), strict=True)]
+                cuts = [(0, 0), *zip(*(ends.tolist() for ends in tool.align(a, b)[:2]), strict=True)]
                 groups.append([{"a": a[i:k], "b": b[j:m]} for (i, j), (k, m) in zip(cuts, cuts[1:])])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(groups, kind)], ["doc_id", "groups"])
 
@@ -147,7 +126,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str
 def _block(number: int, rows: list[tuple], links: list[np.ndarray]) -> pa.RecordBatch:
     """Coded documents of one block; its distinct pairs stand in the first row, and links are places among them."""
     offsets = np.cumsum([0, *map(len, links)])
-    pairs, places, uses = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+    places, pairs = pd.factorize(np.concatenate(links))
     first = lambda values: pa.array([values, *[None] * (len(rows) - 1)], pa.list_(pa.int64()))
     doc_id, n_a, n_b, n_groups, digest = zip(*rows, strict=True)
     columns = {
@@ -159,7 +138,7 @@ def _block(number: int, rows: list[tuple], links: list[np.ndarray]) -> pa.Record
         "groups_sha256": pa.array(digest, pa.string()),
         "links": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places.astype(np.int32))),
         "pairs": first(pairs),
-        "uses": first(uses),
+        "uses": first(np.bincount(places, minlength=len(pairs))),
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -198,11 +177,11 @@ def weigh_links(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str =
         rows, links, held = [], [], 0
         for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             for doc, (a, b) in zip(batch["doc_id"].to_pylist(), tool.encode(batch["text"].to_pylist()), strict=True):
-                ends = tool.cuts(a, b)
-                digest = hashlib.sha256(tool.spell(a, b, ends).encode()).hexdigest() if len(a) else ""
-                rows.append((doc, len(a), len(b), len(ends[0]), digest))
-                links.append(tool.links(a, b, ends))
-                held += len(links[-1])
+                end_a, end_b, linked = tool.align(a, b)
+                digest = hashlib.sha256(tool.spell(a, b, end_a, end_b)).hexdigest() if len(a) else ""
+                rows.append((doc, len(a), len(b), len(end_a), digest))
+                links.append(linked)
+                held += len(linked)
                 if held >= LINKS_PER_BLOCK:
                     yield _block(next(numbers), rows, links)
                     rows, links, held = [], [], 0
