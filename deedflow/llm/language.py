@@ -13,16 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 BUCKETS = 4096  # n-gram hash buckets
 PIECE = 1 << 20  # characters that are hashed at a time, so that memory stays bounded
-SAMPLE_PER_LANGUAGE = 600  # labelled texts per language that a fit uses, about
+SAMPLE_PER_LANGUAGE = 600  # different labelled texts per language that a fit uses at most
 SHORT_WORDS = (1, 3, 12)  # a fit also sees the first words of its texts, since short texts occur too
 RIDGE = 0.3
-FIT_BLOCK = 1000  # texts whose features are in memory at a time during a fit
+FIT_STEPS = 60  # of the search for the best weights
 SHARPNESS = 4.0  # how fast the loss of a bit grows with its margin
 AMBIGUOUS_BELOW = 0.5
 
@@ -104,18 +104,23 @@ class LanguageModel:
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a text and a language.
 
-    About ``per_language`` texts of each language are used, chosen by a hash of
-    the text; they reach the driver as n-gram counts only, so the fit's size
-    doesn't grow with the corpus.  No labelled rows give a model that answers
-    ``und``.
+    At most ``per_language`` different texts of each language are used, chosen by
+    a hash of the text, so copies count once; they reach the driver as n-gram
+    counts only.  The fit's size depends neither on the corpus nor on its copies.
+    No labelled rows give a model that answers ``und``.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("key", F.xxhash64("text"))
+    sizes = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], codewords(0), np.zeros((BUCKETS + 1, 1), "float32"))
-    chance = F.create_map(*[F.lit(x) for l in languages for x in (l, min(1.0, per_language / sizes[l]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(chance, F.col("lang")) * 1_000_000
+    # Twice as many texts as wanted pass by their hash; those with the smallest hashes stay.
+    chance = F.create_map(*[F.lit(x) for l in languages for x in (l, min(1.0, 2 * per_language / max(sizes[l], 1)))])
+    share = F.pmod("key", F.lit(1_000_000_000))
+    drawn = labelled.where(share < F.element_at(chance, F.col("lang")) * 1_000_000_000).dropDuplicates(["lang", "key"])
+    first = F.row_number().over(Window.partitionBy("lang").orderBy(share, "key")) <= per_language
+    drawn = drawn.withColumn("first", first).where("first").select("lang", "text")
 
     def features(batches):
         for batch in batches:
@@ -132,7 +137,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: i
                 }
             )
 
-    sample = labelled.where(drawn).mapInArrow(features, "lang string, buckets binary, counts binary").collect()
+    sample = drawn.mapInArrow(features, "lang string, buckets binary, counts binary").collect()
     codes = codewords(len(languages))
     return LanguageModel(languages, codes, _ridge(sample, languages, codes))
 
@@ -145,23 +150,36 @@ def _openings(text: str) -> list[str]:
 def _ridge(sample: list, languages: list[str], codes: np.ndarray) -> np.ndarray:
     """Weights and offsets of least squares with every language weighing the same.
 
-    Texts are unpacked a block at a time, so only the sums of products stay in memory.
+    Conjugate gradients need only products with the sparse features, so no matrix of
+    buckets by buckets is made.
     """
     label = np.array([languages.index(row["lang"]) for row in sample], int)
-    weight = (len(sample) / np.maximum(np.bincount(label, minlength=len(languages)), 1) / len(languages)).astype("float32")
-    gram = RIDGE * np.eye(BUCKETS + 1, dtype="float32")
-    target = np.zeros((BUCKETS + 1, codes.shape[1]), "float32")
-    for start in range(0, len(sample), FIT_BLOCK):
-        block, own = sample[start : start + FIT_BLOCK], label[start : start + FIT_BLOCK]
-        x = np.zeros((len(block), BUCKETS + 1), "float32")
-        for i, row in enumerate(block):
-            x[i, np.frombuffer(row["buckets"], "<u2")] = np.frombuffer(row["counts"], "<u4")
-        x[:, :-1] = _scaled(x[:, :-1])
-        x[:, -1] = 1
-        weighted = x * weight[own][:, None]
-        gram += weighted.T @ x
-        target += weighted.T @ codes[own]
-    return np.linalg.solve(gram, target).astype("float32")
+    weight = len(sample) / np.maximum(np.bincount(label, minlength=len(languages)), 1)[label] / len(languages)
+    sizes = np.array([len(row["buckets"]) // 2 + 1 for row in sample])
+    starts = np.cumsum(sizes) - sizes
+    # Every text has one more feature that is always 1, for the offset.
+    bucket = np.concatenate([np.append(np.frombuffer(row["buckets"], "<u2"), BUCKETS) for row in sample]).astype("int32")
+    value = np.concatenate([np.append(_scaled(np.frombuffer(row["counts"], "<u4")), 1) for row in sample]).astype("float32")
+    ahead = lambda w: np.add.reduceat(value * w[bucket], starts)
+    back = lambda r: np.bincount(bucket, value * np.repeat(r.astype("float32"), sizes), BUCKETS + 1)
+    scale = 1 / (np.bincount(bucket, value * value * np.repeat(weight, sizes), BUCKETS + 1) + RIDGE)
+    weights = np.zeros((BUCKETS + 1, codes.shape[1]), "float32")
+    for bit in range(codes.shape[1]):
+        w = np.zeros(BUCKETS + 1)
+        rest = back(weight * codes[label, bit])
+        step = scale * rest
+        size = rest @ step
+        for _ in range(FIT_STEPS):
+            if size < 1e-9:
+                break
+            turned = back(weight * ahead(step)) + RIDGE * step
+            length = size / (step @ turned)
+            w += length * step
+            rest = rest - length * turned
+            before, size = size, rest @ (scale * rest)
+            step = scale * rest + size / before * step
+        weights[:, bit] = w
+    return weights
 
 
 def predictor(model: LanguageModel):

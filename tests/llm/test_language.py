@@ -7,6 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from deedflow.llm import language
 from deedflow.llm.language import codewords, fit, identify_language
 
 
@@ -40,3 +41,15 @@ def test_codewords_keep_their_distance():
         codes = codewords(languages)
         apart = (codes[:, None] != codes[None]).sum(axis=2) + 1000 * np.eye(languages)
         assert apart.min() >= max(1, codes.shape[1] // 4)
+
+
+def test_copies_count_once_in_a_fit(spark, monkeypatch):
+    """Made-up texts: one is repeated 15,000 times, and must neither crowd out the others nor reach the driver again and again."""
+    rows = [("the same old story", "en")] * 15_000
+    rows += [(f"das Haus Nummer {i} und der Baum", "de") for i in range(700)] + [(f"the house number {i} and its tree", "en") for i in range(700)]
+    seen = []
+    solve = language._ridge
+    monkeypatch.setattr(language, "_ridge", lambda sample, *rest: seen.append(len(sample)) or solve(sample, *rest))
+    model = fit(spark.createDataFrame(rows, "text string, lang string"), per_language=100)
+    assert 2 * 100 < seen[0] <= 2 * 100 * (1 + len(language.SHORT_WORDS))
+    assert [model.predict(t)[0] for t in ("the tree", "der Baum", "the same old story")] == ["en", "de", "en"]
