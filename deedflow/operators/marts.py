@@ -75,12 +75,14 @@ def in_unit_price_band(band: tuple[int, int] = UNIT_PRICE_BAND) -> Column:
     """True when the area is null or 0, or price / area lies in the inclusive band.
 
     Compared as whole numbers (lo·area <= price <= hi·area), so no rounding
-    of the quotient can move a row across a bound; negative areas fail.
+    of the quotient can move a row across a bound; negative areas fail, and so
+    does an area too large to multiply.
     """
     lo, hi = band
     price = F.col("valeur_fonciere")
     area = F.col("surface_reelle_bati")
-    inside = (area > 0) & (price >= area * F.lit(lo)) & (price <= area * F.lit(hi))
+    least, most = (F.try_multiply(area, F.lit(bound)) for bound in (lo, hi))
+    inside = (area > 0) & (price >= least) & (price <= most)
     return area.isNull() | (area == 0) | F.coalesce(inside, F.lit(False))
 
 
@@ -89,10 +91,11 @@ def unit_price_band(kept: DataFrame, band: tuple[int, int] = UNIT_PRICE_BAND) ->
     return kept.where(in_unit_price_band(band)).withColumn("prix_m2", unit_price())
 
 
-def fact_columns(df: DataFrame) -> DataFrame:
-    """Project band-checked sales onto the fact's columns."""
+def fact_columns(df: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Project sales onto the fact's columns, behind ``carried`` ones."""
     date = F.col("date_mutation")
     return df.select(
+        *(carried or []),
         "identifiant_de_document",
         "date_mutation",
         F.year(date).alias("annee"),

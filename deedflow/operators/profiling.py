@@ -74,12 +74,12 @@ def republished_deeds(lines: DataFrame) -> DataFrame:
 
 
 def deed_summary(staged: DataFrame) -> DataFrame:
-    """Per staged document: lines, houses, flats, total built area, price, distinct prices, dates."""
+    """Per staged document: lines, houses, flats, total built area (null if too large), price, distinct prices, dates."""
     return staged.groupBy("identifiant_de_document").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("type_local") == F.lit("Maison")).alias("houses"),
         F.count_if(F.col("type_local") == F.lit("Appartement")).alias("flats"),
-        F.sum("surface_reelle_bati").cast("decimal(38,0)").alias("built_area"),
+        F.try_sum("surface_reelle_bati").cast("decimal(38,0)").alias("built_area"),
         F.max("valeur_fonciere").alias("price"),
         F.count_distinct("valeur_fonciere").alias("price_values"),
         F.min("date_mutation").alias("first_date"),

@@ -20,8 +20,6 @@ exact.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +58,22 @@ def _ranks_within(ranks: Column, first: Column, count: Column) -> Column:
     return F.filter(ranks, lambda r: (r["rank"] >= first) & (r["rank"] < first + count))
 
 
+def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column], weight: Column | None = None) -> DataFrame:
+    """How often each value of each measure occurs per group: ``__group, __measure, __value, __weight``.
+
+    ``__group`` is one struct of the keys: unlike null-safe tests of several
+    keys, it lets later joins and windows share a shuffle.  ``weight`` says how
+    many times a row counts, which may be negative for rows taken back.
+    """
+    own = F.struct(*keys) if keys else F.lit(0)
+    values = [
+        F.struct(F.lit(name).alias("__measure"), value.cast(VALUE_TYPE).alias("__value")) for name, value in measures.items()
+    ]
+    rows = df.select(own.alias("__group"), (F.lit(1) if weight is None else weight).alias("__n"), F.inline(F.array(*values)))
+    counted = rows.where(F.col("__value").isNotNull()).groupBy("__group", "__measure", "__value")
+    return counted.agg(F.sum("__n").alias("__weight"))
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column], probs: list[float]) -> DataFrame:
     """Exact quantiles of each measure per group of ``keys``.
 
@@ -69,17 +83,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column],
     Without keys there is always one row.  ``probs`` may carry up to four
     decimals.
     """
-    group = [*keys, "__measure"]
-    values = [
-        F.struct(F.lit(name).alias("__measure"), value.cast(VALUE_TYPE).alias("__value")) for name, value in measures.items()
-    ]
-    stacked = df.select(*keys, F.inline(F.array(*values))).where(F.col("__value").isNotNull())
-    counted = (
-        stacked.groupBy(*group, "__value")
-        .agg(F.count(F.lit(1)).alias("__weight"))
-        .withColumn("__band", value_band(F.col("__value")))
-    )
+    return quantiles_of_counts(value_counts(df, keys, measures), bool(keys), list(measures), probs)
 
+
+def quantiles_of_counts(counts: DataFrame, grouped: bool, measures: list[str], probs: list[float]) -> DataFrame:
+    """``exact_quantiles`` from the values' counts; ``grouped`` tells whether their groups have keys."""
+    group = ["__group", "__measure"]
+    counted = counts.withColumn("__band", value_band(F.col("__value")))
     whole_group = Window.partitionBy(*group)
     earlier = whole_group.orderBy("__band").rowsBetween(Window.unboundedPreceding, -1)
     bands = (
@@ -89,22 +99,19 @@ def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column],
         .withColumn("__n", F.sum("__count").over(whole_group))
         .withColumn("__ranks", _ranks_within(_wanted_ranks(probs), F.col("__first"), F.col("__count")))
         .where(F.size("__ranks") > 0)
+        .select(*group, "__band", "__first", "__ranks")
     )
-    # Both sides descend from the same counts, so the bands' keys get names of their own.
-    own = {c: f"__of{c}" for c in [*group, "__band"]}
-    bands = bands.select(*[F.col(c).alias(name) for c, name in own.items()], "__first", "__ranks")
-    same_band = reduce(lambda a, b: a & b, [counted[c].eqNullSafe(bands[name]) for c, name in own.items()])
-
     up_to = Window.partitionBy(*group, "__band").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.join(bands, same_band).withColumn(
+    ranked = counted.join(bands, [*group, "__band"]).withColumn(
         "__start", F.col("__first") + F.sum("__weight").over(up_to) - F.col("__weight")
     )
     found = ranked.select(
         *group, "__value", F.explode(_ranks_within(F.col("__ranks"), F.col("__start"), F.col("__weight"))).alias("__rank")
     )
-    return found.groupBy(*keys).agg(
-        *[_interpolated(name, i).alias(quantile_column(name, q)) for name in measures for i, q in enumerate(probs)]
-    )
+    quantiles = [_interpolated(name, i).alias(quantile_column(name, q)) for name in measures for i, q in enumerate(probs)]
+    if not grouped:
+        return found.agg(*quantiles)
+    return found.groupBy("__group").agg(*quantiles).select("__group.*", *[quantile_column(m, q) for m in measures for q in probs])
 
 
 def _interpolated(measure: str, q: int) -> Column:

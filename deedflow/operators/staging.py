@@ -53,17 +53,16 @@ def fill_missing_ids(lines: DataFrame, partitions: int | None = None) -> DataFra
     with an id and lines staging later drops.  Adds ``is_fallback``.
 
     Only the order columns are numbered; the numbers of id-less lines join
-    back on (``source_name``, ``line_no``), the lines' unique key.
+    back on (``source_name``, ``line_no``), the lines' unique key.  Lines with an
+    id take no part in the join.
     """
     fallback = is_missing("identifiant_de_document")
     keys = lines.select("source_name", "line_no", clean_text("date_mutation").alias("__date_key"), fallback.alias("__no_id"))
     order = [F.col("__date_key").asc_nulls_last(), F.col("source_name").asc(), F.col("line_no").asc()]
     positions = number_rows(keys, order, "__position", partitions).where("__no_id").drop("__date_key", "__no_id")
-    numbered = lines.join(positions, ["source_name", "line_no"], "left")
-    return numbered.withColumn("is_fallback", fallback).withColumn(
-        "identifiant_de_document",
-        F.when(fallback, F.col("__position").cast("string")).otherwise(F.col("identifiant_de_document")),
-    ).drop("__position")
+    filled = lines.where(fallback).join(positions, ["source_name", "line_no"])
+    filled = filled.withColumn("identifiant_de_document", F.col("__position").cast("string")).select(lines.columns)
+    return lines.where(~fallback).withColumn("is_fallback", F.lit(False)).unionByName(filled.withColumn("is_fallback", F.lit(True)))
 
 
 def typed_numbers(lines: DataFrame) -> DataFrame:
