@@ -17,23 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators import accounting as A
+from deedflow.operators import comparables as CS
 from deedflow.operators import deeds as DS
+from deedflow.operators import drift as DR
+from deedflow.operators import estimates as E
+from deedflow.operators import headers as HD
+from deedflow.operators import indices as I
 from deedflow.operators import marts as M
 from deedflow.operators import profiling as P
 from deedflow.operators import quality as Q
 from deedflow.operators import reports as R
 from deedflow.operators import staging as S
 from deedflow.plans import corrections as C
+from deedflow.plans import deliveries as DL
+from deedflow.plans import history as H
 from deedflow.plans import load as L
+from deedflow.plans import medians as MM
 from deedflow.plans import refresh as RF
-from deedflow.plans.shared import shared_marts
+from deedflow.plans.shared import input_fingerprint, shared_homes, shared_marts, short_hash
 from deedflow.plans.store import TableStore
 from deedflow.schemas import FACT_COLUMNS, STAGED_COLUMNS
 from deedflow.session import warehouse_root
 from deedflow.sources import delimited as D
 from deedflow.sources import extracts as X
 from deedflow.sources import landing as LF
-from deedflow.sources.tables import landing_files, mutation_lines, raw_text
+from deedflow.sources.tables import LANDING_FILES, MUTATION_LINES, RAW_TEXT, landing_files, mutation_lines, raw_text
+
+ALL_TABLES = (MUTATION_LINES, RAW_TEXT, LANDING_FILES)
 
 
 # -- shared chain -----------------------------------------------------------
@@ -214,6 +224,16 @@ def describe_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.describe_layers(spark, publish_layers(spark, tables_dir))
 
 
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each delivered file's columns differ from those of the yearly lines."""
+    return DR.delivery_drift(parse_delimited_lines(spark, tables_dir), mutation_lines(spark, tables_dir))
+
+
+def match_unknown_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which column each position of the delivered files holds, judged by its values alone."""
+    return HD.match_unknown_headers(raw_text(spark, tables_dir), landing_files(spark, tables_dir), mutation_lines(spark, tables_dir))
+
+
 def account_for_landing_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of every file in the landing folder and of every line in it."""
     return A.account_for_landing_folder(
@@ -227,6 +247,26 @@ def deed_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def home_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly price index of homes, with the departments and home types sold in 2021 as its fixed mix."""
+    return I.home_price_index(shared_homes(spark, tables_dir))
+
+
+def resale_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly price index from homes sold again at the same site."""
+    return I.resale_index(shared_homes(spark, tables_dir))
+
+
+def estimate_home_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price estimates for the homes sold in 2023, learned from the years before."""
+    return E.estimate_home_prices(shared_homes(spark, tables_dir))
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most comparable earlier sales of every home sold in 2023."""
+    return CS.comparable_sales(shared_homes(spark, tables_dir))
+
+
 # -- checks -------------------------------------------------------------------
 
 
@@ -449,3 +489,28 @@ def append_new_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.append_new_period(
         spark, mutation_lines(spark, tables_dir), raw_text(spark, tables_dir), landing_files(spark, tables_dir)
     )
+
+
+def apply_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every delivery not taken in yet into the marts, corrections last; returns the aggregate.
+
+    The marts that follow deliveries lie beside the yearly ones, in a folder of
+    their own for each state of the yearly lines.
+    """
+    marts = shared_marts(spark, tables_dir)
+    root = f"{warehouse_root(spark)}/followed-{short_hash(input_fingerprint(spark, tables_dir))}"
+    deliveries = DL.Deliveries(spark, marts.staged, marts.fact, root)
+    return deliveries.apply(raw_text(spark, tables_dir), landing_files(spark, tables_dir))
+
+
+def maintained_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median price and price per m² per department and year, kept up to date file by file as deliveries arrived."""
+    lines = H.arrived_lines(_staged(spark, tables_dir), raw_text(spark, tables_dir), landing_files(spark, tables_dir))
+    root = f"{warehouse_root(spark)}/followed-{short_hash(input_fingerprint(spark, tables_dir, ALL_TABLES))}"
+    return MM.follow_arrivals(spark, H.fact_versions(lines), root)
+
+
+def marts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every fact row since the first file arrived, published for SQL with the aggregate's."""
+    lines = H.arrived_lines(_staged(spark, tables_dir), raw_text(spark, tables_dir), landing_files(spark, tables_dir))
+    return H.publish_history(spark, lines)

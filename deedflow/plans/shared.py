@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow import __version__
+from deedflow.operators.deeds import PARCEL, deed_sales_fact, single_homes
 from deedflow.operators.marts import build_fact, commune_year_stats
 from deedflow.operators.staging import staged_with_lineage
 from deedflow.plans.store import TableStore
@@ -60,6 +61,11 @@ def input_fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ..
     return f"{__version__}+{CODE_FINGERPRINT}|{tables_dir}|{row['n']}|{row['bytes']}|{row['latest']}|{row['h']}"
 
 
+def short_hash(fingerprint: str) -> str:
+    """A fingerprint as part of a folder name."""
+    return hashlib.sha1(fingerprint.encode()).hexdigest()[:16]
+
+
 @dataclass
 class SharedMarts:
     staged: DataFrame
@@ -99,3 +105,14 @@ def shared_marts(spark: SparkSession, tables_dir: str, root: str | None = None)
     marts = SharedMarts(staged=staged, fact=fact.select(*FACT_COLUMNS), agg=agg)
     _RESOLVED[(store.root, fingerprint)] = marts
     return marts
+
+
+def shared_homes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Sales of single homes with their parcel (see ``operators.deeds``), built at most once per input."""
+    store = TableStore(spark, root)
+    fingerprint = input_fingerprint(spark, tables_dir)
+    homes = _published(store, "homes", fingerprint)
+    if homes is None:
+        deeds = deed_sales_fact(mutation_lines(spark, tables_dir), PARCEL)
+        homes = _publish(store, single_homes(deeds), "homes", fingerprint)
+    return homes
