@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key-like characters with a digit in it, or a quoted
-value that something is set to.  The forest judges each by its length, its
+A candidate is a long run of key-like characters with a digit in it, a quoted value
+that something is set to, or whatever a password, token or key is said to be.  The forest judges each by its length, its
 changes between kinds of characters, how much of it is made of dictionary words,
 the path that its text came from and the words beside it.  It is trained on
 labelled findings; without any of one's own, ``example_findings`` makes some by
@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN = "[A-Za-z0-9_+/.-]"
+#: Names of settings whose value is a secret, quoted or not.
+SECRET_NAMES = "passw(?:or)?d|passwort|passphrase|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential"
 CANDIDATE = (
-    rf"(?<!{RUN})(?=[A-Za-z_+/.-]{{0,200}}+[0-9]){RUN}{{12,}}+={{0,2}}"  # a whole run that holds a digit
-    r"|(?<=[=:] {0,2}[\"'])[^\"'\s]{8,200}+(?=[\"'])"  # a quoted value
+    rf"(?<=[=: ])(?<=(?i:{SECRET_NAMES})[A-Za-z0-9_-]{{0,12}} ?[=:] {{0,2}})[^\s\"'<>,;]{{6,}}+"  # a value set to such a name
+    rf"|(?<!{RUN})(?=[A-Za-z_+/.-]*+[0-9]){RUN}{{12,}}+={{0,2}}"  # a whole run that holds a digit
+    r"|(?<=[=:] {0,2}[\"'])[^\"'\s]{8,}+(?=[\"'])"  # a quoted value
 )
 BESIDE = 40  # characters before and after a candidate that are looked at
 MASK = "[SECRET]"
@@ -35,14 +38,16 @@ HARMLESS_WORDS = "sha-?[0-9]|md5|checksum|digest|commit|revision|uuid|guid|integ
 EXAMPLE_PATHS = "test|example|sample|fixture|mock|doc|tutorial"
 #: Frequent parts of names in code, settings and addresses.
 DICTIONARY = (
-    "access account action address admin agent alpha amount android apple array async author backup banner basic batch beta binary block board "
-    "branch buffer build button cache camera change channel check class client cloud code color column com commit company config connect content "
-    "control copy count country create current custom data date debug default delete demo design detail device dialog docs domain download draft "
-    "edit element email enable end error event example export field file filter final folder font form format frame free function game general "
-    "global google graph group handle head help home host html http image img import index info input install internal item java json label "
-    "language last layer layout level library license light line link linux list load local lock login mail main manager map master match media "
-    "member memory menu message method mobile mode model module month name native net network news next node note null number object office "
-    "online open option order org output owner package page panel parent part password path pattern phone photo place placeholder player plugin"
+    "access account address admin agent amount array async author backup banner basic batch board branch buffer build button "
+    "cache camera change channel check class client cloud code color column commit company config connect content control count create current "
+    "data date debug default delete demo design detail device domain download edit element email enable error event example export field file "
+    "filter folder font format frame function game global group handle header help home host image import index info input install item key "
+    "label language layer level library license light link list local lock login mail main manager master match media member memory menu message "
+    "method mobile mode model module name network news node note number object office online open option order output owner package page panel "
+    "parent part path phone place plugin policy price print private process product profile project public query queue random read record "
+    "region release report request required reset result role root route rule sample schema screen script search secure select server service "
+    "session setting share source start state status store string style support system table target task team test text theme time title type "
+    "update upload user value version video view web window word write"
 ).split()
 FEATURES = [
     "length", "changes", "kinds", "variety", "digits", "coverage", "shape", "secret_word", "harmless_word", "in_address", "set_to", "example_path",
@@ -97,6 +102,10 @@ def example_findings(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     mixed = F.regexp_replace(F.substring(F.base64(F.unhex(sha("m"))), 1, pick("l", 16, 20, 24, 32, 40)), "^[+/]", "k")
     uuid = F.regexp_replace(F.substring(sha("u"), 1, 32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     password = F.concat(F.initcap(word("p")), number("p", 3), pick("q", "!", "#", "$", "x"), F.substring(sha("p"), 1, 4))
+    phrase = F.concat(word("f"), word("g"), word("i"), F.substring(F.translate(sha("r"), "0123456789", "ghijklmnop"), 1, 4))
+    short = F.concat(F.initcap(F.substring(F.translate(sha("s"), "0123456789", "ghijklmnop"), 1, pick("a", 4, 6, 7))), number("s", 1), pick("v", "!", "&3", "?x9", "$", ""))
+    ordinary = F.substring(F.translate(sha("o"), "0123456789", "ghijklmnop"), 1, pick("b", 6, 7, 8, 9, 10, 11))
+    named = F.concat(pick("w", "", "my_", "the ", "DB_"), pick("k", "token", "secret", "password", "PASSWORD", "pwd", "api_key"), pick("e", "=", ": ", " = "))
     keyed = F.concat(pick("w", "", "my_", "the ", "export ", "- "), pick("k", "token", "secret", "password", "api_key", "API-KEY", "access_key", "auth_token", "client_secret"), pick("e", " = \"", "=", ": ", "=\"", ": '"))
     harmless = F.concat(pick("w", "", "the ", "see "), pick("f", "sha256:", "md5 ", "commit ", "checksum: ", "digest = \"", "revision ", "etag: \"", "build "))
     plain = F.concat(word("b"), F.lit(" "), word("c"), F.lit(" "))
@@ -104,6 +113,7 @@ def example_findings(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     kinds = [
         (hexes, keyed, True), (mixed, keyed, True), (password, keyed, True), (mixed, plain, True),
         (hexes, keyed, True), (F.concat(F.lit("key-"), mixed), plain, True),
+        (phrase, named, True), (short, named, True), (F.concat(short, short), named, True), (ordinary, named, False), (word("u"), named, False),
         (hexes, harmless, False), (uuid, F.concat(plain, pick("i", "id=", "uuid: ", "")), False), (file, plain, False),
         (F.concat(word("d"), number("d", 2), F.lit(".example.com")), F.concat(plain, word("a"), F.lit("@")), False),
         (F.concat(word("r"), word("t"), pick("y", ".", "_", "-"), number("y", 2)), plain, False, "@mail.example.com"),
@@ -168,10 +178,11 @@ def scan(docs: DataFrame, model: PipelineModel, doc_id: str = "doc_id", text: st
 def mask_secrets(docs: DataFrame, model: PipelineModel, text: str = "text", path: str | None = "source") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; all rows and columns stay.
 
-    A secret is masked wherever it occurs in the documents with its id.
+    A secret is masked wherever it occurs in its text.
     """
-    secrets = scan(docs, model, "doc_id", text, path).where("is_secret").groupBy(F.col("doc_id").alias("__id"))
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", text))  # also tells documents without an id apart
+    secrets = scan(keyed, model, "__key", text, path).where("is_secret").groupBy(F.col("doc_id").alias("__key"))
     secrets = secrets.agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("__secrets"))
     masked = F.aggregate("__secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
-    joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    joined = keyed.join(secrets, "__key", "left")
     return joined.withColumn(text, F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)
