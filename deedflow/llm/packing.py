@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Splits text into the units that byte pairs are merged in; it belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 MAX_LENGTH = 2048
 END_OF_DOCUMENT = 1
 AT_ONCE = 200  # documents whose pieces leave a task in one batch
@@ -29,15 +30,15 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 @lru_cache(maxsize=4)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-pair encoding whose ranked tokens the file lists, one per line in base 64."""
+    """The byte-pair encoding whose ranked tokens the file lists, one per line in base 64; the next id ends a text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def tokenize(text: str | None, path: str) -> list[int]:
-    """Ids of the whole text; control strings in it are ordinary text, and null is empty."""
-    return encoding(path).encode_ordinary(text or "")
+    """Ids of the whole text; null is empty.  As in the tokenizer's own format, ``<|endoftext|>`` in a text is one id."""
+    return encoding(path).encode(text or "", allowed_special="all")
 
 
 def piece_lengths(tokens: int, longest: int = MAX_LENGTH) -> list[int]:

@@ -17,11 +17,12 @@ WINDOW = 3  # words
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 LEAST_KEPT = 50  # per cent of the characters
-#: Phrases of notices, licences and page furniture, in lower case.
+#: Phrases of notices, licences and page furniture, in lower case; they count as whole words.
 BOILERPLATE = (
-    "all rights reserved|cookie policy|privacy policy|terms of use|terms of service|enable javascript|javascript is disabled|"
+    r"(?<![\p{L}\p{N}])(?:all rights reserved|cookie policy|privacy policy|terms of use|terms of service|enable javascript|javascript is disabled|"
     "click here|read more|sign up|log in|subscribe to|follow us|share this|back to top|skip to content|lorem ipsum|"
-    "this work is licensed under|licensed under the|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados"
+    "this work is licensed under|licensed under the|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados)"
+    r"(?![\p{L}\p{N}])"
 )
 BOILERPLATE_CHARS = 200  # a longer line is prose that mentions such a phrase
 SEPARATORS = r"\s[|»›>·•/]\s"
@@ -47,7 +48,7 @@ def line_fails(line: Column) -> Column:
         | (removed_characters(line, SEPARATORS) >= 3 * MOST_SEPARATORS)
         | ((F.length(line) <= BOILERPLATE_CHARS) & lower.rlike(BOILERPLATE))
         | (100 * removed_characters(line, SYMBOLS) > MOST_SYMBOLS * F.length(line))
-        | line.rlike(r"!!.*!!.*!!|\.{3,}\s*$")
+        | line.rlike(r"!!.*!!.*!!")
     )
 
 

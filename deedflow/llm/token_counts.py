@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedflow.llm.packing import tokenize
+from deedflow.llm.packing import encoding
 from deedflow.plans.store import TableStore
 from deedflow.session import run_id
 
@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None, tokenizers:
 
     @F.arrow_udf("array<long>")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([[len(tokenize(t.as_py(), p)) for p in paths] for t in texts], pa.list_(pa.int64()))
+        return pa.array([[len(encoding(p).encode_ordinary(t.as_py() or "")) for p in paths] for t in texts], pa.list_(pa.int64()))
 
     named = F.arrays_zip(F.array(*map(F.lit, tokenizers)).alias("tokenizer"), counted(F.col("text")).alias("tokens"))
     return docs.select("doc_id", "source", "lang", F.inline(named).alias("tokenizer", "tokens"))

@@ -14,12 +14,11 @@ SCHEMA = "doc_id long, text string, ids string, start string"
 
 def test_every_id_lies_in_one_piece(spark, tmp_path):
     # Made-up texts: empty, repeated, very long, white space only, no white space at all.
-    texts = [None, "", "one", "one", "Les ÉTÉS d'hier, it's 42!\n\n  x " * 900, " " * 5000, "ab" * 50_000, "<|endoftext|>", "\t\r\n 的"]
+    texts = [None, "", "one", "one", "Les ÉTÉS d'hier, it's 42!\n\n  x " * 900, " " * 5000, "ab" * 50_000, "a <|endoftext|> b<|endoftext|>", "\t\r\n 的"]
     rows = [(i, t, "clash", None) for i, t in enumerate(texts)] + [(2, "one", None, None), (None, "one", None, None)]
     sequences = pack(spark.createDataFrame(rows, SCHEMA).repartition(3))
     got = sequences.collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         pieces = sorted((r for r in got if r["doc_id"] == i), key=lambda r: r["start"])[:: 2 if i == 2 else 1]
         ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in pieces]).tolist()

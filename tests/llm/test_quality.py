@@ -39,11 +39,13 @@ def test_verdicts(spark):
         "clean": clean,
         "short": prose(20),
         "one bad line": clean + "\nHome | News | Sport | Weather | Contact",
+        "phrases inside words": "\n".join(f"The catalog includes a map of region {prose(9)}" for _ in range(6)),
+        "open end": clean.replace("\n", " ")[:-1] + " ...",
         "menu": " | ".join(prose(1) for _ in range(80)),
         "symbols": re.sub(" ", "### ", clean),
         "repeated": prose(12) * 9,
     }
     got = {r["name"]: r["quality"] for r in clean_lines(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()}
-    assert {n for n, q in got.items() if q["kept"]} == {"clean", "one bad line"}
+    assert {n for n, q in got.items() if q["kept"]} == {"clean", "one bad line", "phrases inside words", "open end"}
     assert {n for n, q in got.items() if q["base_failed"]} == {"short", "repeated"}
     assert got["one bad line"]["clean_text"] == clean
