@@ -42,6 +42,11 @@ ASIDE_WORDS = set(
     "footer masthead sidebar aside widget widgets related recommended share sharing social cookie cookies consent gdpr notice alert popup modal "
     "overlay newsletter subscribe subscription signup login search pagination pager toolbar contentinfo complementary".split()
 )
+#: Words that may stand beside those in such a name; any other word, as in "widget-theory", makes it a name of something else.
+NEUTRAL_WORDS = set(
+    "area bar block bottom box button buttons container content desktop div form group header icons inner item items left link links list main "
+    "mobile outer panel post posts row section site slot small text top title right unit wrap wrapper".split()
+)
 COMMENT_WORDS = {"comment", "comments", "commentlist", "disqus", "replies", "reply", "respond", "discussion"}
 #: Frequent short words of English, German, French and Spanish.
 STOP_WORDS = set(
@@ -77,26 +82,32 @@ class Block:
         return len(text) >= LONG or sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
 
 
+def _names_only(names: list[list[str]], words: set[str]) -> bool:
+    """True if one of the names speaks of ``words`` and of nothing else."""
+    return any(words.intersection(name) and all(w in words or w in NEUTRAL_WORDS or w.isdigit() for w in name) for name in names)
+
+
 def _part(tag: str, attributes: str, outer: tuple[bool | None, bool], by_name: bool = True) -> tuple[bool | None, bool]:
-    """(part, among comments) inside an element, given those around it; ``by_name`` lets its names and purpose rule it out."""
+    """(part, among comments) inside an element, given those around it; ``by_name`` lets its names and purpose rule it out.
+
+    Nothing inside an element that was ruled out is main text, not even an article.
+    """
     part, comments = outer
-    names, hidden = set(), False
+    names, hidden = [], False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if name.lower() in ("class", "id", "role"):
-            names.update(re.split(r"[^a-z0-9]+", value))
+            names += [[w for w in re.split(r"[^a-z0-9]+", one) if w] for one in value.split()]
         hidden |= name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", "")
-    if comments or tag not in ("html", "body") and by_name and names & COMMENT_WORDS:
+    if comments or tag not in ("html", "body") and by_name and _names_only(names, COMMENT_WORDS):
         return False, True
-    if hidden or tag in ASIDE_TAGS:
+    if part is False or hidden or tag in ASIDE_TAGS:
+        return False, False
+    if by_name and tag not in ("html", "body") and _names_only(names, ASIDE_WORDS):
         return False, False
     if tag in CONTENT_TAGS:
         return True, False
-    if not by_name:
-        return part, False
-    if tag not in ("html", "body") and names & ASIDE_WORDS:
-        return False, False
-    if tag == "form" or tag == "header" and part is not True:
+    if by_name and (tag == "form" or tag == "header" and part is not True):
         return False, False
     return part, False
 

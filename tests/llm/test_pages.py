@@ -30,6 +30,19 @@ def test_names_on_wrappers_do_not_drop_the_page():
         assert main_text(page) == f"{PROSE}\nIndeed.\n{PROSE}", names
 
 
+def test_articles_beside_the_main_text_are_left_out():
+    for outside in ('<aside class="related">{}</aside>', "<div hidden>{}</div>", '<div class="related-posts">{}</div>', '<section id="comments">{}</section>'):
+        other = outside.format(f"<article><h2>Other</h2><p>{PROSE} Elsewhere.</p></article>")
+        assert main_text(f"<body>{other}<article><p>{PROSE}</p></article>{other}</body>") == PROSE, outside
+
+
+def test_one_word_of_a_name_drops_nothing():
+    inner = f'<section id="widget-theory"><h2>Widgets</h2></section><p id="ad-hoc">Short.</p><p class="alertness">{PROSE}</p>'
+    assert main_text(f'<article>{inner}<div class="ad banner-2">Buy!</div></article>') == f"Widgets\nShort.\n{PROSE}"
+    assert main_text(f'<div class="page with-sidebar"><article>{inner}</article></div>') == f"Widgets\nShort.\n{PROSE}"
+    assert main_text(f'<div class="sidebar"><article>{inner}</article></div>') == f"Widgets\nShort.\n{PROSE}"  # holds the whole page
+
+
 def test_odd_pages(spark):
     long_page = f"<p>{PROSE}</p>" * 20_000
     rows = [(1, None, "x"), (2, "", "x"), (3, "<", "x"), (4, "<div " * 3000, "x"), (5, long_page, "x"), (5, long_page, "x"), (6, "<!-- <p>", None)]
