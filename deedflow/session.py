@@ -93,9 +93,29 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/deedflow-warehouse"
 
 
+_SCRATCH: list[str] = []  # folders that this process was given for intermediate tables
+
+
 def scratch_path(spark: SparkSession, label: str = "stage") -> str:
     """A new, unique folder for an intermediate table in the shared checkpoint folder."""
-    return f"{shared_root(spark)}/deedflow-scratch/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/deedflow-scratch/{label}-{uuid.uuid4().hex}"
+    _SCRATCH.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process wrote; returns how many there were.
+
+    To be called once the results of its jobs have been written or collected:
+    a DataFrame that still reads an intermediate table fails afterwards.
+    Published tables stay.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _SCRATCH:
+        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        removed += path.getFileSystem(conf).delete(path, True)
+    return removed
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
