@@ -27,6 +27,7 @@ from deedflow.operators import marts as M
 from deedflow.operators import profiling as P
 from deedflow.operators import quality as Q
 from deedflow.operators import reports as R
+from deedflow.operators import spellings as SP
 from deedflow.operators import staging as S
 from deedflow.plans import corrections as C
 from deedflow.plans import deliveries as DL
@@ -229,6 +230,11 @@ def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DR.delivery_drift(parse_delimited_lines(spark, tables_dir), mutation_lines(spark, tables_dir))
 
 
+def match_commune_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt municipality names of the yearly lines, with the name probably meant."""
+    return SP.match_commune_spellings(mutation_lines(spark, tables_dir))
+
+
 def match_unknown_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which column each position of the delivered files holds, judged by its values alone."""
     return HD.match_unknown_headers(raw_text(spark, tables_dir), landing_files(spark, tables_dir), mutation_lines(spark, tables_dir))
