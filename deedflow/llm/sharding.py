@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 from deedflow.operators.numbering import number_rows
 from deedflow.session import materialize
 
-DIMENSIONS = ("source", "lang")  # besides the document's size
+DIMENSIONS = ("source", "lang")  # no length: shards of mixed lengths come out more equal
 ROW_OVERHEAD = 8  # bytes a document takes in a shard besides its text
 DIGIT = 16  # bits found in each pass of a median search; a sort key has three times as many
 PLACES = (1 << DIGIT) - 2
+EXCHANGES = 3  # documents that may change sides after a cut
 
 
 def coordinate(value: Column, kind: T.DataType) -> Column:
@@ -44,8 +45,8 @@ def _place_on_scales(rows: DataFrame, n: int) -> DataFrame:
     return rows.withColumn("places", F.array(*places)).drop("coordinates")
 
 
-def _medians(keyed: DataFrame, goals: dict[int, float]) -> dict[int, int]:
-    """Per node, the sort key from which on rows go right, so that the bytes before it come nearest to the goal.
+def _medians(keyed: DataFrame, goals: dict[int, float]) -> dict[int, tuple[int, float]]:
+    """Per node, the sort key from which on rows go right, so that the bytes before it come nearest to the goal; and by how much they exceed it.
 
     Each pass adds up bytes by the next digit of the key, among rows that share
     the digits found so far; a node has at most 65,536 sums in a pass.
@@ -64,7 +65,29 @@ def _medians(keyed: DataFrame, goals: dict[int, float]) -> dict[int, int]:
         at = {r["node"]: r["at"] for r in crossing.collect()}  # one row per node
         found = {node: (a["digits"] << DIGIT | a["digit"], a["reached"] - a["bytes"]) for node, a in at.items()}
     # The last digit leaves one document, which goes to the side where it misses the goal by less.
-    return {node: key + (at[node]["reached"] - goals[node] < goals[node] - before) for node, (key, before) in found.items()}
+    cuts = {}
+    for node, (key, before) in found.items():
+        over, short = at[node]["reached"] - goals[node], goals[node] - before
+        cuts[node] = (key + 1, over) if over < short else (key, -short)
+    return cuts
+
+
+def _even_out(sides: DataFrame, misses: dict[int, float]) -> DataFrame:
+    """Lets single rows change sides: each time the one whose size comes nearest to what its side has too much."""
+    spark = sides.sparkSession
+    for _ in range(EXCHANGES):
+        excess = F.broadcast(spark.createDataFrame([(n, abs(m), m < 0) for n, m in misses.items()], "node long, excess double, heavy boolean"))
+        gap = F.abs(F.col("size") - F.col("excess"))
+        heavier = sides.join(excess, "node").where((F.col("right") == F.col("heavy")) & (gap < F.col("excess"))).groupBy("node")
+        found = heavier.agg(F.min_by(F.struct("row", "size"), F.struct(gap, "row")).alias("best")).collect()  # one row per node
+        if not found:
+            break
+        for r in found:
+            misses[r["node"]] += r["best"]["size"] * (1 if misses[r["node"]] < 0 else -1)
+        changes = F.broadcast(spark.createDataFrame([(r["best"]["row"], True) for r in found], "row long, changes boolean"))
+        turned = F.col("right") != F.coalesce("changes", F.lit(False))
+        sides = sides.join(changes, "row", "left").withColumn("right", turned).drop("changes")
+    return sides
 
 
 def _split(rows: DataFrame, leaves: dict[int, int], n: int) -> tuple[DataFrame, dict[int, int]]:
@@ -81,9 +104,11 @@ def _split(rows: DataFrame, leaves: dict[int, int], n: int) -> tuple[DataFrame,
     chosen = F.broadcast(spark.createDataFrame(list(widest.items()), "node long, dimension int"))
     key = F.shiftleft(F.get("places", F.col("dimension")), 2 * DIGIT).bitwiseOR(F.col("mixed"))
     cuts = _medians(rows.join(chosen, "node").select("node", "size", key.alias("key")), goals)
-    splits = [(node, widest[node], cut, node + leaves[node] // 2) for node, cut in cuts.items()]
-    split = F.broadcast(spark.createDataFrame(splits, "node long, dimension int, cut long, right long"))
-    moved = rows.join(split, "node", "left").withColumn("node", F.when(key >= F.col("cut"), F.col("right")).otherwise(F.col("node")))
+    splits = [(node, widest[node], cut, node + leaves[node] // 2) for node, (cut, _) in cuts.items()]
+    split = F.broadcast(spark.createDataFrame(splits, "node long, dimension int, cut long, right_node long"))
+    sides = rows.join(split, "node", "left").withColumn("right", F.coalesce(key >= F.col("cut"), F.lit(False)))
+    sides = _even_out(sides, {node: miss for node, (_, miss) in cuts.items()})
+    moved = sides.withColumn("node", F.when(F.col("right"), F.col("right_node")).otherwise(F.col("node")))
     halves = {node: k for node, k in leaves.items() if node not in cuts}
     for node in cuts:
         halves |= {node: leaves[node] // 2, node + leaves[node] // 2: leaves[node] - leaves[node] // 2}
@@ -101,7 +126,8 @@ def shard_documents(
     """Each document's place: ``doc_id, size, text_crc32, shard, slot``.
 
     There are as many shards as ``target_bytes`` asks for, or ``shards`` of them,
-    of near equal bytes: a cut misses its goal by half a document at most.  ``size``
+    of near equal bytes: a cut misses its goal by half a document at most, and
+    up to three documents then change sides to make up for it.  ``size``
     is the text's length in UTF-8 and eight bytes; a null text is empty.  Slots
     number each shard's documents from 0.  Null metadata is a value of its own,
     documents with the same metadata are dealt evenly, and repeated rows each get
@@ -114,14 +140,14 @@ def shard_documents(
         F.col(doc_id).cast("long").alias("doc_id"),
         size.alias("size"),
         F.crc32(body).alias("text_crc32"),
-        F.array(*coordinates, F.log2(size)).alias("coordinates"),
+        F.array(*coordinates).alias("coordinates"),
         F.monotonically_increasing_id().alias("row"),
         F.lit(0).cast("long").alias("node"),
     )
     rows = materialize(narrow, "shards")
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, -(-total // target_bytes))
-    n = len(coordinates) + 1
+    n = len(coordinates)
     # Rows at one place of a dimension are ordered by a hash, which spreads them evenly over both sides of a cut.
     mixed = F.xxhash64("row").bitwiseAND(F.lit((1 << 2 * DIGIT) - 1))
     rows = _place_on_scales(rows.withColumn("mixed", mixed), n)

@@ -35,7 +35,7 @@ def test_shards_hold_equal_bytes_and_every_document(spark, tmp_path):
         shards[r["shard"]].append(r)
     assert sorted(shards) == list(range(11))
     sizes = [sum(r["size"] for r in s) for s in shards.values()]
-    assert max(sizes) - min(sizes) <= max(r["size"] for r in places)
+    assert max(sizes) - min(sizes) <= 0.01 * sum(sizes) / len(sizes)
     assert all(sorted(r["slot"] for r in s) == list(range(len(s))) for s in shards.values())
     # A shard spans fewer languages than a random tenth of the documents, which would have all four.
     spread = [len({rows[r["doc_id"]][2] for r in s}) for s in shards.values()]
