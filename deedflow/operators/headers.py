@@ -18,7 +18,7 @@ from deedflow.schemas import RAW_COLUMNS
 from deedflow.sources.delimited import delivered_lines
 
 BUCKETS = 4096  # distinct values and shapes are hashed to as many, so profiles stay small
-SIZES_PER_BAND = 40  # fine value bands in one size of number; a size spans a fifth
+BANDS_PER_SIZE = 40  # fine value bands in one size of number; a size spans a fifth
 LEAST_LIKENESS = 0.5  # below this likeness a column is not named
 LEAST_LEAD = 0.02  # nor if another column or position is as alike but for this much
 MATCHES = "path string, position int, column_name string"
@@ -27,7 +27,7 @@ MATCHES = "path string, position int, column_name string"
 def views(value: Column) -> Column:
     """The traits of a field's text: one per way of looking at it."""
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"\p{Lu}", "A"), r"\p{Ll}", "a")
-    size = F.floor(value_band(parse_number(value)) / SIZES_PER_BAND)
+    size = F.floor(value_band(parse_number(value)) / BANDS_PER_SIZE)
     bucket = lambda text: F.pmod(F.xxhash64(text), F.lit(BUCKETS)).cast("int")
     return F.array(bucket(value), BUCKETS + bucket(shape), F.coalesce(2 * BUCKETS + size.cast("int"), F.lit(-1)))
 
@@ -54,7 +54,7 @@ def assign(pairs: pd.DataFrame) -> pd.DataFrame:
     named = []
     while left.size and left.to_numpy().max() >= LEAST_LIKENESS:
         position, name = left.stack().idxmax()
-        rivals = max(left.loc[position].drop(name).max(), left[name].drop(position).max(), 0.0) if min(left.shape) > 1 else 0.0
+        rivals = max([0.0, *left.loc[position].drop(name), *left[name].drop(position)])
         if left.loc[position, name] - rivals >= LEAST_LEAD:
             named.append((pairs["path"].iloc[0], position, name))
             left = left.drop(index=position, columns=name)
