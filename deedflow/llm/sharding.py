@@ -9,9 +9,10 @@ histograms, and what reaches the driver is one row per node.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,13 @@ def coordinate(value: Column, kind: T.DataType) -> Column:
     return value.cast("double")
 
 
+def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few rows as a table for broadcast, made by the plan itself from one literal."""
+    names = [c.split()[0] for c in columns.split(", ")]
+    literal = F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in rows]))
+    return F.broadcast(spark.range(1).select(F.inline(F.from_json(literal, f"array<struct<{columns}>>"))))
+
+
 def _place_on_scales(rows: DataFrame, n: int) -> DataFrame:
     """Coordinates as whole places on scales of one length, so widths compare across dimensions; nulls lie at 0."""
     at = [F.col("coordinates")[i] for i in range(n)]
@@ -54,7 +62,7 @@ def _medians(keyed: DataFrame, goals: dict[int, float]) -> dict[int, tuple[int,
     found = {node: (0, 0) for node in goals}  # the key's digits so far, and the bytes before them
     for shift in (2 * DIGIT, DIGIT, 0):
         rows = [(node, digits, before, goals[node]) for node, (digits, before) in found.items()]
-        state = F.broadcast(spark.createDataFrame(rows, "node long, digits long, before long, goal double"))
+        state = small_table(spark, rows, "node long, digits long, before long, goal double")
         inside = keyed.join(state, "node").where(F.shiftright("key", shift + DIGIT) == F.col("digits"))
         digit = F.shiftright("key", shift).bitwiseAND(F.lit((1 << DIGIT) - 1))
         sums = inside.groupBy("node", "digits", "before", "goal", digit.alias("digit")).agg(F.sum("size").alias("bytes"))
@@ -75,7 +83,7 @@ def _even_out(sides: DataFrame, misses: dict[int, float]) -> DataFrame:
     """Lets single rows change sides: each time the one whose size comes nearest to what its side has too much."""
     spark = sides.sparkSession
     for _ in range(EXCHANGES):
-        excess = F.broadcast(spark.createDataFrame([(n, abs(m), m < 0) for n, m in misses.items()], "node long, excess double, heavy boolean"))
+        excess = small_table(spark, [(n, abs(m), m < 0) for n, m in misses.items()], "node long, excess double, heavy boolean")
         gap = F.abs(F.col("size") - F.col("excess"))
         heavier = sides.join(excess, "node").where((F.col("right") == F.col("heavy")) & (gap < F.col("excess"))).groupBy("node")
         found = heavier.agg(F.min_by(F.struct("row", "size"), F.struct(gap, "row")).alias("best")).collect()  # one row per node
@@ -83,7 +91,7 @@ def _even_out(sides: DataFrame, misses: dict[int, float]) -> DataFrame:
             break
         for r in found:
             misses[r["node"]] += r["best"]["size"] * (1 if misses[r["node"]] < 0 else -1)
-        changes = F.broadcast(spark.createDataFrame([(r["best"]["row"], True) for r in found], "row long, changes boolean"))
+        changes = small_table(spark, [(r["best"]["row"], True) for r in found], "row long, changes boolean")
         turned = F.col("right") != F.coalesce("changes", F.lit(False))
         sides = sides.join(changes, "row", "left").withColumn("right", turned).drop("changes")
     return sides
@@ -100,11 +108,11 @@ def _split(rows: DataFrame, leaves: dict[int, int], n: int) -> tuple[DataFrame,
     spark = rows.sparkSession
     widest = {r["node"]: max(range(n), key=lambda i, r=r: r[f"width{i}"]) for r in nodes}
     goals = {r["node"]: r["bytes"] * (leaves[r["node"]] // 2) / leaves[r["node"]] for r in nodes}
-    chosen = F.broadcast(spark.createDataFrame(list(widest.items()), "node long, dimension int"))
+    chosen = small_table(spark, list(widest.items()), "node long, dimension int")
     key = F.shiftleft(F.get("places", F.col("dimension")), 2 * DIGIT).bitwiseOR(F.col("mixed"))
     cuts = _medians(rows.join(chosen, "node").select("node", "size", key.alias("key")), goals)
     splits = [(node, widest[node], cut, node + leaves[node] // 2) for node, (cut, _) in cuts.items()]
-    split = F.broadcast(spark.createDataFrame(splits, "node long, dimension int, cut long, right_node long"))
+    split = small_table(spark, splits, "node long, dimension int, cut long, right_node long")
     sides = rows.join(split, "node", "left").withColumn("right", F.coalesce(key >= F.col("cut"), F.lit(False)))
     sides = _even_out(sides, {node: miss for node, (_, miss) in cuts.items()})
     moved = sides.withColumn("node", F.when(F.col("right"), F.col("right_node")).otherwise(F.col("node")))
