@@ -60,7 +60,8 @@ def correction_changes(before: DataFrame, after: DataFrame, corrections: DataFra
     ids = corrections.select(KEY).distinct()
     compared = [c for c in FACT_COLUMNS if c not in (KEY, "loaded_at")]
     old = before.join(ids, KEY, "left_semi").select(KEY, F.struct(*compared).alias("__old"))
-    new = after.join(ids, KEY, "left_semi").select(KEY, F.struct(*compared).alias("__new"))
+    # The fact with corrections is a union whose parts may be cut into different numbers of slices: dealt anew, they can be joined.
+    new = after.repartition(KEY).join(ids, KEY, "left_semi").select(KEY, F.struct(*compared).alias("__new"))
     joined = ids.join(old, KEY, "left").join(new, KEY, "left")
     same = reduce(
         lambda a, b: a & b, [F.col(f"__old.{c}").eqNullSafe(F.col(f"__new.{c}")) for c in compared]

@@ -13,7 +13,8 @@ from deedflow.operators.quantiles import exact_quantiles
 from deedflow.operators.staging import staged_with_lineage
 from deedflow.plans import corrections as C
 from deedflow.plans.refresh import publish_layers, refresh_marts
-from deedflow.schemas import AGG_COLUMNS, FACT_COLUMNS
+from deedflow.schemas import AGG_COLUMNS, FACT_COLUMNS, NUMBER_COLUMNS, STAGED_COLUMNS
+from deedflow.session import materialize
 from deedflow.sources import extracts as X
 from deedflow.sources.tables import landing_files, mutation_lines, raw_text
 
@@ -50,6 +51,31 @@ def test_corrections_are_idempotent_and_explained(spark, small, warehouse):
     assert published.count() == once.count()
 
 
+def test_changes_of_a_fact_too_large_to_broadcast(spark):
+    values = {
+        "identifiant_de_document": "CAST(id AS STRING)",
+        "date_mutation": "DATE'2023-05-01'",
+        "nature_mutation": "'Vente'",
+        "type_local": "'Maison'",
+        "valeur_fonciere": "CAST(id * 1000 + 100000 AS DECIMAL(38,0))",
+        "surface_reelle_bati": "CAST(1000 AS DECIMAL(38,0))",
+        "loaded_at": "current_timestamp()",
+    }
+    empty = {c: "CAST(NULL AS DECIMAL(38,0))" for c in NUMBER_COLUMNS}
+    columns = [f"{values.get(c, empty.get(c, 'CAST(NULL AS STRING)'))} AS {c}" for c in STAGED_COLUMNS]
+    lines = spark.range(3000).selectExpr(*columns, "'a.txt' AS source_name", "id AS line_no").where("valeur_fonciere >= 500000")
+    fact = materialize(M.build_fact(lines.where("line_no < 2000")))
+    corrections = materialize(lines.where("line_no >= 1990").withColumn("valeur_fonciere", F.col("valeur_fonciere") + 1))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        changes = C.correction_changes(fact, C.apply_corrections(fact, corrections), corrections)
+        assert {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()} == {"updated": 10, "inserted": 1000}
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_extract_round_trip(spark, small, tmp_path):
     _, _, fact = small
     agg = M.commune_year_stats(fact)
