@@ -73,3 +73,25 @@ def test_short_items_in_long_documents(spark):
     docs = [[*words(100), *item, *words(100)] for item in items]
     tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(x)], f"{n} long, text string") for x, n in ((docs, "doc_id"), (items, "item_id"))]
     assert {(i, i) for i in range(300)} <= {(r["doc_id"], r["item_id"]) for r in find_contamination(*tables).collect()}
+
+
+def test_latent_space_of_all_documents(spark, monkeypatch):
+    fitted = []
+    whole = contamination.latent_space
+    monkeypatch.setattr(contamination, "latent_space", lambda coded, *rest: fitted.append(coded.count()) or whole(coded, *rest))
+    corpus = spark.range(9000).selectExpr("id AS doc_id", "concat('word', id % 300, ' word', id % 7) AS text")
+    benchmark = spark.range(300).selectExpr("id AS item_id", "concat('word', id, ' word', id % 7, ' other') AS text")
+    find_contamination(corpus, benchmark)
+    assert fitted == [9000]
+
+
+def test_latent_space_has_the_strongest_directions(spark):
+    rng = np.random.default_rng(4)
+    topics = [rng.choice(np.arange(1, 400), 12, replace=False) for _ in range(6)]
+    docs = [rng.choice(topics[i % 6], 80).astype("<u4") for i in range(600)]
+    weights = np.ones(400, "float32")
+    coded = spark.createDataFrame([(bytearray(d.tobytes()),) for d in docs], "words binary").repartition(5)
+    found = contamination.latent_space(coded, [docs[0]], weights, 6)
+    rows = np.array([np.bincount(d, minlength=400) for d in docs]) / np.sqrt(80)
+    exact = np.linalg.svd(rows, full_matrices=False)[2][:6]
+    assert np.linalg.svd(exact @ found)[1].min() > 0.99
