@@ -10,19 +10,30 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.parsing import clean_text, is_missing
+from deedflow.functions.parsing import clean_text, is_missing, quote
 from deedflow.schemas import PERIOD_BOUNDS
 
 
+def content_digest(columns: list[str]) -> Column:
+    """SHA-256 of the columns' texts; two lines have the same one only if all texts and nulls are equal.
+
+    The texts are joined by a byte that no UTF-8 text holds, and another one stands
+    for null.  Grouping by 32 bytes instead of some thirty texts keeps shuffles and
+    aggregation buffers small.
+    """
+    texts = [F.coalesce(F.col(quote(c)).cast("string").cast("binary"), F.lit(b"\xfe")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*[part for text in texts for part in (text, F.lit(b"\xff"))]), 256))
+
+
 def load_audit(lines: DataFrame) -> DataFrame:
     """Per yearly file: lines read, distinct lines (ignoring line numbers), first and last line."""
     content = [c for c in lines.columns if c not in ("source_name", "line_no")]
-    return lines.groupBy("source_name").agg(
+    return lines.select("source_name", "line_no", content_digest(content).alias("content")).groupBy("source_name").agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_distinct(F.struct(*content)).alias("distinct_lines"),
+        F.count_distinct("content").alias("distinct_lines"),
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
     )
