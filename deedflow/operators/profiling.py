@@ -41,13 +41,13 @@ def load_audit(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines_report(lines: DataFrame) -> DataFrame:
     """Groups of two or more lines of one file equal in every column but the line number."""
-    content = [c for c in lines.columns if c != "line_no"]
-    groups = lines.groupBy(*content).agg(
+    content = [c for c in lines.columns if c not in ("source_name", "line_no")]
+    has_id = ~is_missing("identifiant_de_document")
+    narrow = lines.select("source_name", "line_no", has_id.alias("has_id"), content_digest(content).alias("content"))
+    groups = narrow.groupBy("source_name", "content", "has_id").agg(  # equal lines agree on has_id
         F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no")
     )
-    return groups.where(F.col("copies") >= 2).select(
-        "source_name", "first_line_no", "copies", (~is_missing("identifiant_de_document")).alias("has_id")
-    )
+    return groups.where(F.col("copies") >= 2).select("source_name", "first_line_no", "copies", "has_id")
 
 
 def late_rows_report(staged: DataFrame, bounds: dict[str, tuple[str, str]] = PERIOD_BOUNDS) -> DataFrame:

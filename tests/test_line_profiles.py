@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from deedflow.operators.profiling import load_audit
+from deedflow.operators.profiling import duplicate_lines_report, load_audit
 
 SCHEMA = "source_name string, line_no long, identifiant_de_document string, voie string, commune string"
 ROWS = [
@@ -21,12 +21,13 @@ ROWS = [
 
 def test_lines_are_equal_only_if_every_text_and_null_is(spark):
     lines = spark.createDataFrame(ROWS, SCHEMA)
+    assert {tuple(r) for r in duplicate_lines_report(lines).collect()} == {("a.txt", 2, 2, True), ("a.txt", 6, 2, False)}
     assert {tuple(r) for r in load_audit(lines).collect()} == {("a.txt", 7, 5, 2, 8), ("b.txt", 1, 1, 2, 2)}
 
 
 def test_texts_of_lines_are_not_shuffled(spark):
     lines = spark.createDataFrame(ROWS, SCHEMA)
-    for report in (load_audit(lines),):
+    for report in (duplicate_lines_report(lines), load_audit(lines)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         dealt = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
         assert dealt and not any("voie" in keys or "commune" in keys for keys in dealt)
