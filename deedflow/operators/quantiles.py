@@ -1,8 +1,10 @@
-"""Exact, interpolated quantiles per group that never gather a group into one task.
+"""Exact, interpolated quantiles per group that never gather a large group into one task.
 
 ``F.median`` keeps every distinct value of a group in one aggregation
 buffer, so one very large group (a city holding a third of all sales) would
-have to fit in one task's memory.  This operator narrows the search instead:
+have to fit in one task's memory.  Groups of a bounded number of rows are
+gathered and sorted, all measures in one shuffle; for larger groups this operator
+narrows the search instead:
 
 1. stacks the measures into (group, measure, value) rows and counts each
    distinct value (a hash aggregate with map-side combine);
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 VALUE_TYPE = "decimal(30,7)"  # 23 integer digits and 7 decimals: every price, area and unit price fits
 RESULT_TYPE = "decimal(38,11)"
+SORTED_AT_ONCE = 100_000  # rows of a group that one task may gather and sort
 BANDS_PER_E = 200  # value bands between a value and e times that value
 
 
@@ -39,12 +42,17 @@ def value_band(value: Column) -> Column:
     return F.floor(F.signum(value.cast("double")) * size * F.lit(BANDS_PER_E)).cast("int")
 
 
+def _rank(q: float, count: Column) -> tuple[Column, Column]:
+    """The rank ``q * (count - 1)`` and its fraction."""
+    exact = F.lit(q).cast("decimal(5,4)") * (count - F.lit(1)).cast("decimal(20,0)")
+    return exact, (exact - F.floor(exact)).cast("decimal(5,4)")
+
+
 def _wanted_ranks(probs: list[float]) -> Column:
     """Per probability, the ranks below and above ``q * (n - 1)`` and the fraction between them."""
     ranks = []
     for i, q in enumerate(probs):
-        exact = F.lit(q).cast("decimal(5,4)") * (F.col("__n") - F.lit(1)).cast("decimal(20,0)")
-        fraction = (exact - F.floor(exact)).cast("decimal(5,4)")
+        exact, fraction = _rank(q, F.col("__n"))
         for side, rank in enumerate((F.floor(exact), F.ceil(exact))):
             ranks.append(
                 F.struct(
@@ -83,7 +91,30 @@ def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column],
     Without keys there is always one row.  ``probs`` may carry up to four
     decimals.
     """
-    return quantiles_of_counts(value_counts(df, keys, measures), bool(keys), list(measures), probs)
+    if not keys:
+        return quantiles_of_counts(value_counts(df, keys, measures), False, list(measures), probs)
+    sizes = df.groupBy(F.struct(*keys).alias("__group")).agg(F.count(F.lit(1)).alias("__rows"))
+    large = sizes.where(F.col("__rows") > SORTED_AT_ONCE).select("__group")
+    if large.isEmpty():
+        return _sorted_quantiles(df, keys, measures, probs)
+    # At most one group per 100,000 rows is that large.
+    split = lambda how: df.withColumn("__group", F.struct(*keys)).join(F.broadcast(large), "__group", how).select(*df.columns)
+    banded = quantiles_of_counts(value_counts(split("left_semi"), keys, measures), True, list(measures), probs)
+    return _sorted_quantiles(split("left_anti"), keys, measures, probs).unionByName(banded)
+
+
+def _sorted_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column], probs: list[float]) -> DataFrame:
+    """``exact_quantiles`` of groups that fit in a task: their values are gathered and sorted."""
+    rows = df.select(F.struct(*keys).alias("__group"), *[value.cast(VALUE_TYPE).alias(name) for name, value in measures.items()])
+    rows = rows.where(F.coalesce(*[F.col(name) for name in measures]).isNotNull())
+    gathered = rows.groupBy("__group").agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in measures])
+    quantiles = []
+    for name in measures:
+        for q in probs:
+            exact, fraction = _rank(q, F.size(name))
+            low, high = (F.get(F.col(name), rank.cast("int")) for rank in (F.floor(exact), F.ceil(exact)))
+            quantiles.append((low + (high - low) * fraction).cast(RESULT_TYPE).alias(quantile_column(name, q)))
+    return gathered.select("__group.*", *quantiles)
 
 
 def quantiles_of_counts(counts: DataFrame, grouped: bool, measures: list[str], probs: list[float]) -> DataFrame:

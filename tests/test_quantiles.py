@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from deedflow.operators import quantiles
 from deedflow.operators.numbering import number_rows
 from deedflow.operators.quantiles import exact_quantiles
 
@@ -80,3 +81,20 @@ def test_numbering_matches_single_partition_row_number(spark):
         diff = got.select("f", "n", "rn").exceptAll(expected.select("f", "n", "rn"))
         assert diff.count() == 0
         assert got.count() == 2000
+
+
+def test_large_groups_are_narrowed_down_and_small_ones_sorted(spark, monkeypatch):
+    rng = random.Random(5)
+    sizes = {"large": 400, "small": 7, "single": 1, None: 300}
+    values = {k: [rng.randint(1, 900) for _ in range(n)] for k, n in sizes.items()}
+    df = spark.createDataFrame([(k, v, None if v % 3 else v) for k, vs in values.items() for v in vs], "k string, v int, w int")
+    measures = {"v": F.col("v"), "w": F.col("w")}
+    sorted_only = exact_quantiles(df, ["k"], measures, [0.25, 0.5])
+    assert sorted_only._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(quantiles, "SORTED_AT_ONCE", 50)
+    both = exact_quantiles(df, ["k"], measures, [0.25, 0.5])
+    assert both.columns == sorted_only.columns and both.dtypes == sorted_only.dtypes
+    got = {r["k"]: r for r in both.collect()}
+    assert got == {r["k"]: r for r in sorted_only.collect()} and set(got) == set(sizes)
+    for k, vs in values.items():
+        assert float(got[k]["v_p25"]) == _expected(vs, 0.25) and float(got[k]["v_p50"]) == _expected(vs, 0.5)
