@@ -12,7 +12,8 @@ changed input or changed code builds fresh versions, so nothing stale is read.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,6 @@ def short_hash(fingerprint: str) -> str:
     return hashlib.sha1(fingerprint.encode()).hexdigest()[:16]
 
 
-@dataclass
-class SharedMarts:
-    staged: DataFrame
-    fact: DataFrame
-    agg: DataFrame
-
-
 def _published(store: TableStore, name: str, fingerprint: str) -> DataFrame | None:
     record = store.current(LAYER, name)
     if record and record.get("source") == fingerprint:
@@ -86,25 +80,37 @@ def _publish(store: TableStore, df: DataFrame, name: str, fingerprint: str) -> D
     return store.spark.read.parquet(path)
 
 
+class SharedMarts:
+    """Staging rows (with lineage), fact and aggregate of one input, each built when it is first asked for."""
+
+    def __init__(self, store: TableStore, tables_dir: str, fingerprint: str):
+        self.store, self.tables_dir, self.fingerprint = store, tables_dir, fingerprint
+
+    def _built_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        found = _published(self.store, name, self.fingerprint)
+        return _publish(self.store, build(), name, self.fingerprint) if found is None else found
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return self._built_once("staged", lambda: staged_with_lineage(mutation_lines(self.store.spark, self.tables_dir)))
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._built_once("fact", lambda: build_fact(self.staged).select(*FACT_COLUMNS)).select(*FACT_COLUMNS)
+
+    @cached_property
+    def agg(self) -> DataFrame:
+        return self._built_once("agg", lambda: commune_year_stats(self.fact))
+
+
 def shared_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> SharedMarts:
-    """Staging rows (with lineage), fact and aggregate of ``tables_dir``, built at most once per input."""
+    """The marts of ``tables_dir``, each built at most once per input, and only if it is used."""
     store = TableStore(spark, root)
     fingerprint = input_fingerprint(spark, tables_dir)
     known = _RESOLVED.get((store.root, fingerprint))
-    if known is not None and known.staged.sparkSession is spark:
-        return known
-    staged = _published(store, "staged", fingerprint)
-    if staged is None:
-        staged = _publish(store, staged_with_lineage(mutation_lines(spark, tables_dir)), "staged", fingerprint)
-    fact = _published(store, "fact", fingerprint)
-    if fact is None:
-        fact = _publish(store, build_fact(staged).select(*FACT_COLUMNS), "fact", fingerprint)
-    agg = _published(store, "agg", fingerprint)
-    if agg is None:
-        agg = _publish(store, commune_year_stats(fact), "agg", fingerprint)
-    marts = SharedMarts(staged=staged, fact=fact.select(*FACT_COLUMNS), agg=agg)
-    _RESOLVED[(store.root, fingerprint)] = marts
-    return marts
+    if known is None or known.store.spark is not spark:
+        known = _RESOLVED[(store.root, fingerprint)] = SharedMarts(store, tables_dir, fingerprint)
+    return known
 
 
 def shared_homes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -38,3 +38,11 @@ def test_replayed_landing_batch_changes_nothing(spark, data_dir, warehouse):
     _load_batch(spark, store, lines, listing, 0)
     assert sorted(map(tuple, landing_report(spark, warehouse).collect())) == first
     assert store.log().count() == commits
+
+
+def test_shared_marts_are_built_only_when_used(spark, data_dir, warehouse):
+    marts = shared_marts(spark, f"{data_dir}/sf0.001", warehouse)
+    assert marts.staged.count() > 0
+    built = lambda: {r["name"] for r in TableStore(spark, warehouse).commits().collect()}
+    assert built() == {"staged"}
+    assert marts.fact.count() > 0 and built() == {"staged", "fact"}
