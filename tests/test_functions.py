@@ -127,3 +127,15 @@ def test_labels(spark):
     assert row["b"] == "1200 m²"
     assert row["c"] == "-0.0% vs 2022"
     assert row["n"] == "1,234,567"
+
+
+def test_staging_tests_texts_without_building_arrays(spark):
+    """Arrays of tokens made the generated code of thirty columns too long for the JVM to compile."""
+    from deedflow.operators.staging import type_lines
+    from deedflow.schemas import RAW_COLUMNS
+
+    schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS) + ", source_file string, source_name string, line_no long, is_fallback boolean"
+    rows = [(*[text] * len(RAW_COLUMNS), "2021", "a.txt", i, False) for i, text in enumerate(["NA", "", None, "NA "])]
+    typed = type_lines(spark.createDataFrame(rows, schema))
+    assert [r["commune"] for r in typed.orderBy("line_no").collect()] == [None, None, None, "NA "]
+    assert "array_contains" not in typed._jdf.queryExecution().optimizedPlan().toString()
