@@ -6,13 +6,15 @@ have to fit in one task's memory.  Groups of a bounded number of rows are
 gathered and sorted, all measures in one shuffle; for larger groups this operator
 narrows the search instead:
 
-1. stacks the measures into (group, measure, value) rows and counts each
-   distinct value (a hash aggregate with map-side combine);
-2. adds those counts up per value band, half a per cent wide, which gives at
-   most some thousand bands per group whatever the number of rows;
-3. finds the band that holds each wanted rank;
-4. ranks the values of those bands only, each band by itself, and
-   interpolates between the two neighbouring ranks.
+1. stacks the measures into (group, measure, value) rows and counts them per
+   value band, half a per cent wide, which gives at most some thousand bands
+   per group whatever the number of rows (a hash aggregate with map-side
+   combine);
+2. finds the band that holds each wanted rank;
+3. reads the rows again and keeps the values of those bands only, so that no
+   other value is ever shuffled;
+4. ranks them, each band by itself, and interpolates between the two
+   neighbouring ranks.
 
 The quantile at ``q`` is the value at 0-based rank ``q * (n - 1)``, linearly
 interpolated between neighbours (for ``q = 0.5``, the mean of the two middle
@@ -66,8 +68,8 @@ def _ranks_within(ranks: Column, first: Column, count: Column) -> Column:
     return F.filter(ranks, lambda r: (r["rank"] >= first) & (r["rank"] < first + count))
 
 
-def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column], weight: Column | None = None) -> DataFrame:
-    """How often each value of each measure occurs per group: ``__group, __measure, __value, __weight``.
+def weighted_values(df: DataFrame, keys: list[str], measures: dict[str, Column], weight: Column | None = None) -> DataFrame:
+    """Every value of each measure with its group: ``__group, __measure, __value, __weight``.
 
     ``__group`` is one struct of the keys: unlike null-safe tests of several
     keys, it lets later joins and windows share a shuffle.  ``weight`` says how
@@ -77,9 +79,14 @@ def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column], we
     values = [
         F.struct(F.lit(name).alias("__measure"), value.cast(VALUE_TYPE).alias("__value")) for name, value in measures.items()
     ]
-    rows = df.select(own.alias("__group"), (F.lit(1) if weight is None else weight).alias("__n"), F.inline(F.array(*values)))
-    counted = rows.where(F.col("__value").isNotNull()).groupBy("__group", "__measure", "__value")
-    return counted.agg(F.sum("__n").alias("__weight"))
+    rows = df.select(own.alias("__group"), (F.lit(1) if weight is None else weight).alias("__weight"), F.inline(F.array(*values)))
+    return rows.where(F.col("__value").isNotNull()).select("__group", "__measure", "__value", "__weight")
+
+
+def value_counts(df: DataFrame, keys: list[str], measures: dict[str, Column], weight: Column | None = None) -> DataFrame:
+    """``weighted_values`` with a row per different value, however often it occurs."""
+    rows = weighted_values(df, keys, measures, weight)
+    return rows.groupBy("__group", "__measure", "__value").agg(F.sum("__weight").alias("__weight"))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column], probs: list[float]) -> DataFrame:
@@ -92,14 +99,14 @@ def exact_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column],
     decimals.
     """
     if not keys:
-        return quantiles_of_counts(value_counts(df, keys, measures), False, list(measures), probs)
+        return quantiles_of_counts(weighted_values(df, keys, measures), False, list(measures), probs)
     sizes = df.groupBy(F.struct(*keys).alias("__group")).agg(F.count(F.lit(1)).alias("__rows"))
     large = sizes.where(F.col("__rows") > SORTED_AT_ONCE).select("__group")
     if large.isEmpty():
         return _sorted_quantiles(df, keys, measures, probs)
     # At most one group per 100,000 rows is that large.
     split = lambda how: df.withColumn("__group", F.struct(*keys)).join(F.broadcast(large), "__group", how).select(*df.columns)
-    banded = quantiles_of_counts(value_counts(split("left_semi"), keys, measures), True, list(measures), probs)
+    banded = quantiles_of_counts(weighted_values(split("left_semi"), keys, measures), True, list(measures), probs)
     return _sorted_quantiles(split("left_anti"), keys, measures, probs).unionByName(banded)
 
 
@@ -118,7 +125,10 @@ def _sorted_quantiles(df: DataFrame, keys: list[str], measures: dict[str, Column
 
 
 def quantiles_of_counts(counts: DataFrame, grouped: bool, measures: list[str], probs: list[float]) -> DataFrame:
-    """``exact_quantiles`` from the values' counts; ``grouped`` tells whether their groups have keys."""
+    """``exact_quantiles`` from ``weighted_values``; ``grouped`` tells whether their groups have keys.
+
+    A value may have several rows, whose weights are added up.
+    """
     group = ["__group", "__measure"]
     counted = counts.withColumn("__band", value_band(F.col("__value")))
     whole_group = Window.partitionBy(*group)
@@ -133,7 +143,9 @@ def quantiles_of_counts(counts: DataFrame, grouped: bool, measures: list[str], p
         .select(*group, "__band", "__first", "__ranks")
     )
     up_to = Window.partitionBy(*group, "__band").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.join(bands, [*group, "__band"]).withColumn(
+    # At most two bands per group, measure and quantile are wanted: a small table, whatever the number of values.
+    near = counted.join(F.broadcast(bands), [*group, "__band"]).groupBy(*group, "__band", "__first", "__ranks", "__value")
+    ranked = near.agg(F.sum("__weight").alias("__weight")).where("__weight > 0").withColumn(
         "__start", F.col("__first") + F.sum("__weight").over(up_to) - F.col("__weight")
     )
     found = ranked.select(

@@ -56,13 +56,26 @@ def fill_missing_ids(lines: DataFrame, partitions: int | None = None) -> DataFra
     back on (``source_name``, ``line_no``), the lines' unique key.  Lines with an
     id take no part in the join.
     """
+    fallback = lines.withColumn("is_fallback", is_missing("identifiant_de_document"))
+    return _take_positions(fallback, _fallback_positions(lines, partitions))
+
+
+def _fallback_positions(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``source_name, line_no`` and ``__position``, the global position, of every line without an id."""
     fallback = is_missing("identifiant_de_document")
     keys = lines.select("source_name", "line_no", clean_text("date_mutation").alias("__date_key"), fallback.alias("__no_id"))
     order = [F.col("__date_key").asc_nulls_last(), F.col("source_name").asc(), F.col("line_no").asc()]
-    positions = number_rows(keys, order, "__position", partitions).where("__no_id").drop("__date_key", "__no_id")
-    filled = lines.where(fallback).join(positions, ["source_name", "line_no"])
+    return number_rows(keys, order, "__position", partitions).where("__no_id").drop("__date_key", "__no_id")
+
+
+def _take_positions(lines: DataFrame, positions: DataFrame) -> DataFrame:
+    """``lines`` with the position as id where ``is_fallback``.
+
+    The positions are the narrow side: hashed slice by slice, they spare the wide lines a sort.
+    """
+    filled = lines.where("is_fallback").join(positions.hint("shuffle_hash"), ["source_name", "line_no"])
     filled = filled.withColumn("identifiant_de_document", F.col("__position").cast("string")).select(lines.columns)
-    return lines.where(~fallback).withColumn("is_fallback", F.lit(False)).unionByName(filled.withColumn("is_fallback", F.lit(True)))
+    return lines.where("NOT is_fallback").unionByName(filled)
 
 
 def typed_numbers(lines: DataFrame) -> DataFrame:
@@ -109,7 +122,9 @@ def stage_lines(lines: DataFrame, loaded_at: _dt.datetime | None = None, partiti
     """
     if "source_file" not in lines.columns:
         lines = tag_periods(lines)
-    return type_lines(fill_missing_ids(lines, partitions), loaded_at)
+    # Typed before they meet their positions: the join's generated code stays small enough to be compiled.
+    typed = type_lines(lines.withColumn("is_fallback", is_missing("identifiant_de_document")), loaded_at)
+    return _take_positions(typed, _fallback_positions(lines, partitions))
 
 
 def staged_with_lineage(lines: DataFrame, loaded_at: _dt.datetime | None = None, partitions: int | None = None) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from deedflow import jobs
+from deedflow.operators.staging import stage_mutations
 from deedflow.plans.store import TableStore
+from deedflow.schemas import RAW_COLUMNS
 from deedflow.sources.extracts import AGG_EXTRACT, CSV_OPTIONS
 
 
@@ -27,3 +29,13 @@ def test_csv_extracts_keep_text_exactly(spark, warehouse):
     path, _ = TableStore(spark, warehouse).publish(df, "extracts", AGG_EXTRACT, fmt="csv", options=CSV_OPTIONS)
     back = spark.read.schema("id int, name string").options(**CSV_OPTIONS).csv(path)
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_wide_lines_are_not_sorted_for_their_numbers(spark):
+    columns = ", ".join(["source_name string", "line_no long", *[f"{c} string" for c in RAW_COLUMNS]])
+    row = {"identifiant_de_document": None, "date_mutation": "05/01/2021", "commune": "LYON"}
+    rows = [("valeurs-2021.txt", n, *[{**row, "identifiant_de_document": "77" if n == 2 else "NA"}.get(c) for c in RAW_COLUMNS]) for n in (1, 2, 3)]
+    staged = stage_mutations(spark.createDataFrame(rows, columns))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r["identifiant_de_document"] for r in staged.collect()) == ["1", "3", "77"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators import quantiles
 from deedflow.operators.numbering import number_rows
-from deedflow.operators.quantiles import exact_quantiles
+from deedflow.operators.quantiles import exact_quantiles, quantiles_of_counts, weighted_values
 
 
 def _expected(values, q):
@@ -98,3 +98,10 @@ def test_large_groups_are_narrowed_down_and_small_ones_sorted(spark, monkeypatch
     assert got == {r["k"]: r for r in sorted_only.collect()} and set(got) == set(sizes)
     for k, vs in values.items():
         assert float(got[k]["v_p25"]) == _expected(vs, 0.25) and float(got[k]["v_p50"]) == _expected(vs, 0.5)
+
+
+def test_only_values_near_a_quantile_are_shuffled(spark):
+    df = spark.createDataFrame([("a", v, 1) for v in (1000, 1001, 1001, 1002, 5000)] + [("a", 5000, -1), ("b", 7, 1), ("b", 7, -1)], "k string, v int, n int")
+    found = quantiles_of_counts(weighted_values(df, ["k"], {"v": F.col("v")}, F.col("n")), True, ["v"], [0.5])
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["k"], float(r["v_p50"])) for r in found.collect()] == [("a", 1001.0)]  # rows taken back leave no trace
