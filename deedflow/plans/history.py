@@ -41,7 +41,7 @@ def fact_versions(lines: DataFrame) -> DataFrame:
     """
     sale = F.coalesce(is_residential_sale(), F.lit(False))
     area = F.col("surface_reelle_bati")
-    carried = [c for c in STAGED_COLUMNS if c != "surface_reelle_bati"]
+    carried = [c for c in STAGED_COLUMNS if c in FACT_COLUMNS and c != "surface_reelle_bati"]  # what a fact row is made of
     # The largest area first, missing areas last, then the line's place: the order in which an id keeps its line.
     ranked = F.struct(area.isNull().alias("unknown"), (-area).alias("opposite"), "source_name", "line_no", "surface_reelle_bati", *carried)
     arrivals = lines.where(sale | F.col("corrects")).groupBy(KEY, "arrived").agg(

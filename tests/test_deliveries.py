@@ -175,3 +175,15 @@ def test_an_oversized_area_drops_its_own_row_only(spark):
     assert [r[KEY] for r in build_fact(staged).collect()] == ["900002"]
     assert {r[KEY]: r["built_area"] for r in deed_summary(staged).collect()}["900003"] is None
     assert [r[KEY] for r in deed_sales_fact(lines).collect()] == ["900002"]
+
+
+def test_history_needs_no_column_that_the_fact_lacks(spark):
+    columns = {  # a made-up sale
+        "identifiant_de_document": "'7'", "date_mutation": "DATE'2021-02-03'", "nature_mutation": "'Vente'", "code_postal": "'69001'",
+        "commune": "'LYON'", "code_departement": "'69'", "code_commune": "'381'", "type_local": "'Maison'", "source_file": "'2021'",
+        "source_name": "'valeurs-2021.txt'", "line_no": "1L", "arrived": "TIMESTAMP'2022-01-01'", "corrects": "false", "loaded_at": "TIMESTAMP'2022-01-01'",
+    }
+    numbers = {"valeur_fonciere": 200000, "surface_reelle_bati": 100, "nombre_pieces_principales": 4, "surface_terrain": 0, "nombre_de_lots": 0}
+    parts = [f"{v} AS {c}" for c, v in columns.items()] + [f"CAST({v} AS DECIMAL(38,0)) AS {c}" for c, v in numbers.items()]
+    [version] = fact_versions(spark.range(1).selectExpr(*parts)).collect()
+    assert (version["valeur_fonciere"], version["prix_m2"], version["valid_to"]) == (200000, 2000, None)
