@@ -54,9 +54,8 @@ class MaintainedMedians:
         for path in self._counts():
             known = known.unionByName(self.spark.read.parquet(path))
         # Only folders of touched buckets are read.
-        own = known.where(F.col("bucket").isin(buckets)).join(touched, "__group", "left_semi")
-        summed = own.groupBy("__group", "__measure", "__value").agg(F.sum("__weight").alias("__weight")).where("__weight > 0")
-        medians = quantiles_of_counts(summed, True, list(self.measures), [0.5])
+        own = known.where(F.col("bucket").isin(buckets)).join(F.broadcast(touched), "__group", "left_semi")
+        medians = quantiles_of_counts(own, True, list(self.measures), [0.5])
         before = self.read()
         if before is not None:
             kept = before.withColumn("__group", F.struct(*self.keys)).join(touched, "__group", "left_anti")
