@@ -8,11 +8,14 @@ values spread alike over all three belong together.
 
 from __future__ import annotations
 
+import string
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.functions.parsing import clean_text, parse_number
+from deedflow.functions.parsing import clean_text, parse_number, quote
 from deedflow.operators.quantiles import value_band
 from deedflow.schemas import RAW_COLUMNS
 from deedflow.sources.delimited import delivered_lines
@@ -22,23 +25,44 @@ BANDS_PER_SIZE = 40  # fine value bands in one size of number; a size spans a fi
 LEAST_LIKENESS = 0.5  # below this likeness a column is not named
 LEAST_LEAD = 0.02  # nor if another column or position is as alike but for this much
 MATCHES = "path string, position int, column_name string"
+CHARACTERS = {"9": string.digits, "A": string.ascii_uppercase, "a": string.ascii_lowercase}  # by what stands for them in a shape
+
+
+def counted_values(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each value stands in a column: ``column_name, value, n``, with one row or more per value.
+
+    Values are counted per batch of lines, in the task that reads them, so most of
+    them need not be looked at one by one and none is shuffled.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for name, column in zip(columns, batch.columns, strict=True):
+                values, n = column.value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), values, n], ["column_name", "value", "n"])
+
+    texts = lines.select(*[F.col(quote(c)).cast("string") for c in columns])
+    return texts.mapInArrow(count, "column_name string, value string, n long")
 
 
 def views(value: Column) -> Column:
     """The traits of a field's text: one per way of looking at it."""
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"\p{Lu}", "A"), r"\p{Ll}", "a")
+    shape = F.translate(value, "".join(CHARACTERS.values()), "".join(k * len(v) for k, v in CHARACTERS.items()))
+    accented = F.regexp_replace(F.regexp_replace(shape, r"\p{Lu}", "A"), r"\p{Ll}", "a")
+    shape = F.when(F.octet_length(value) > F.char_length(value), accented).otherwise(shape)
     size = F.floor(value_band(parse_number(value)) / BANDS_PER_SIZE)
     bucket = lambda text: F.pmod(F.xxhash64(text), F.lit(BUCKETS)).cast("int")
     return F.array(bucket(value), BUCKETS + bucket(shape), F.coalesce(2 * BUCKETS + size.cast("int"), F.lit(-1)))
 
 
 def profiles(fields: DataFrame, keys: list[str]) -> DataFrame:
-    """How a column's values spread over traits: ``keys, view, trait, share, filled`` from ``keys, value``."""
+    """How a column's values spread over traits: ``keys, view, trait, share, filled`` from ``keys, value, n``."""
     present = fields.where(F.col("value").isNotNull())
-    traits = present.select(*keys, F.posexplode(views(F.col("value"))).alias("view", "trait"))
-    counts = traits.groupBy(*keys, "view", "trait").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.where("view = 0").groupBy(*keys).agg(F.sum("n").alias("filled"))  # one row per column
-    return counts.join(F.broadcast(totals), keys).withColumn("share", F.col("n") / F.col("filled"))
+    traits = present.select(*keys, "n", F.posexplode(views(F.col("value"))).alias("view", "trait"))
+    counts = traits.groupBy(*keys, "view", "trait").agg(F.sum("n").alias("n"))
+    column = Window.partitionBy(*keys)  # as many rows as there are traits at most
+    filled = F.sum(F.when(F.col("view") == 0, F.col("n"))).over(column)
+    return counts.withColumn("filled", filled).withColumn("share", F.col("n") / F.col("filled"))
 
 
 def likeness(delivered: DataFrame, usual: DataFrame) -> DataFrame:
@@ -73,9 +97,10 @@ def match_unknown_headers(raw_text: DataFrame, listing: DataFrame, lines: DataFr
     positions = F.sequence(F.lit(1), F.col("header_count"))
     fields = split.select("path", F.explode(positions).alias("position"), "fields")
     fields = fields.select("path", "position", clean_text(F.try_element_at("fields", F.col("position"))).alias("value"))
-    filled = fields.groupBy("path", "position").agg(F.count("value").alias("filled"))
-    stacked = [F.struct(F.lit(c).alias("column_name"), clean_text(c).alias("value")) for c in RAW_COLUMNS]
-    usual = profiles(lines.select(F.inline(F.array(*stacked))), ["column_name"])
+    fields = fields.groupBy("path", "position", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = fields.groupBy("path", "position").agg(F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"))
+    values = counted_values(lines, RAW_COLUMNS).withColumn("value", clean_text("value"))
+    usual = profiles(values, ["column_name"])
     pairs = likeness(profiles(fields, ["path", "position"]), usual)
     matches = pairs.groupBy("path").applyInPandas(assign, MATCHES)  # at most all positions by all columns of a file
     return filled.join(matches, ["path", "position"], "left").select("path", "position", "column_name", "filled")
