@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from deedflow import jobs
-from deedflow.operators.staging import stage_mutations
+from deedflow.functions.parsing import MISSING_TOKENS, clean_text
+from deedflow.operators.staging import stage_mutations, tag_periods, type_lines
 from deedflow.plans.store import TableStore
 from deedflow.schemas import RAW_COLUMNS
 from deedflow.sources.extracts import AGG_EXTRACT, CSV_OPTIONS
@@ -39,3 +45,19 @@ def test_wide_lines_are_not_sorted_for_their_numbers(spark):
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert sorted(r["identifiant_de_document"] for r in staged.collect()) == ["1", "3", "77"]
+
+
+def test_typing_lines_is_compiled(spark, data_dir):
+    """The JVM interprets methods of more than 8,000 bytes, which makes wide projections three times slower."""
+    lines = tag_periods(spark.read.parquet(f"{data_dir}/sf0.001/mutation_lines.parquet"))
+    code = io.StringIO()
+    with contextlib.redirect_stdout(code):
+        type_lines(lines.withColumn("is_fallback", F.col("identifiant_de_document").isNull())).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_only_whole_missing_tokens_are_cleaned(spark):
+    texts = [*MISSING_TOKENS, None, ",", "NA,N/A", ",NA", "0", " ", "Na", "185000,50"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", clean_text("t").alias("clean")).collect()
+    assert all(r["clean"] == (None if r["t"] in MISSING_TOKENS else r["t"]) for r in found)
